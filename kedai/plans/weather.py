@@ -78,7 +78,8 @@ def weather_file_load(spark: SparkSession, data_dir: str, store_root: str | None
     quarantined = typed.where(F.col("waktu").isNull()).withColumn("alasan", F.lit("waktu_tidak_valid"))
     store.overwrite("cuaca_berkas_ditolak", quarantined)
     merged = merge_weather_files(hourly, typed)
-    store.overwrite("cuaca_historis", merged.withColumn("tanggal", F.to_date("waktu")), partition_by=["tanggal"])
+    store.overwrite("cuaca_historis", merged.withColumn("bulan", F.trunc(F.to_date("waktu"), "month")),
+                    partition_by=["bulan"])
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 

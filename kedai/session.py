@@ -49,3 +49,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/kedai/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for ``mapInPandas`` and friends).
+
+    Zips the package once per application and adds it with ``addPyFile``, the same as
+    passing it to ``--py-files``.
+    """
+    import pathlib
+    import zipfile
+
+    import kedai
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = pathlib.Path(kedai.__file__).resolve().parent
+    archive = pathlib.Path(tempfile.mkdtemp(prefix="kedai-pkg-")) / "kedai.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in sorted(root.rglob("*.py")):
+            zf.write(path, path.relative_to(root.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
