@@ -253,3 +253,46 @@ SELECT tanggal, keterangan,
        CAST(length(keterangan) AS INTEGER) AS panjang
 FROM c WHERE tanggal IS NULL OR length(nama_hari) > 10 OR length(keterangan) > 100
 """
+
+_FRESH_CTE = """
+h AS (SELECT tanggal, arg_max(nama, urutan) AS nama FROM daftar_libur GROUP BY tanggal),
+f AS (SELECT d.tanggal, ['Senin','Selasa','Rabu','Kamis','Jumat','Sabtu','Minggu'][isodow(d.tanggal)] AS nama_hari,
+             isodow(d.tanggal) >= 5 OR h.nama IS NOT NULL AS is_libur, isodow(d.tanggal) >= 5 AS is_weekend,
+             h.nama IS NOT NULL AS is_libur_nasional, coalesce(contains(h.nama, 'Cuti Bersama'), false) AS is_cuti_bersama,
+             CASE WHEN h.nama IS NOT NULL THEN h.nama
+                  WHEN isodow(d.tanggal) >= 5
+                  THEN 'Akhir Pekan (' || ['Senin','Selasa','Rabu','Kamis','Jumat','Sabtu','Minggu'][isodow(d.tanggal)] || ')'
+                  ELSE '' END AS keterangan
+      FROM {dates} d LEFT JOIN h USING (tanggal))
+"""
+
+CALENDAR_DRIFT_CHECK_SQL = "WITH " + _FRESH_CTE.replace("{dates}", "(SELECT tanggal FROM hari_libur)") + """,
+c AS (SELECT s.tanggal, list_sort(list_filter([
+        CASE WHEN s.is_cuti_bersama IS DISTINCT FROM f.is_cuti_bersama THEN 'is_cuti_bersama' END,
+        CASE WHEN s.is_libur IS DISTINCT FROM f.is_libur THEN 'is_libur' END,
+        CASE WHEN s.is_libur_nasional IS DISTINCT FROM f.is_libur_nasional THEN 'is_libur_nasional' END,
+        CASE WHEN s.is_weekend IS DISTINCT FROM f.is_weekend THEN 'is_weekend' END,
+        CASE WHEN s.keterangan IS DISTINCT FROM f.keterangan THEN 'keterangan' END,
+        CASE WHEN s.nama_hari IS DISTINCT FROM f.nama_hari THEN 'nama_hari' END], lambda x: x IS NOT NULL)) AS kolom_beda,
+        s.keterangan AS keterangan_lama, f.keterangan AS keterangan_baru
+      FROM hari_libur s LEFT JOIN f USING (tanggal))
+SELECT * FROM c WHERE len(kolom_beda) > 0
+"""
+
+
+def _calendar_load_sql(first: str, after_last: str) -> str:
+    dates = (f"(SELECT CAST(x AS DATE) AS tanggal FROM range(DATE '{first}', DATE '{after_last}', INTERVAL 1 DAY) t(x))")
+    return "WITH " + _FRESH_CTE.replace("{dates}", dates) + """,
+n AS (SELECT * FROM f WHERE length(nama_hari) <= 10 AND length(keterangan) <= 100
+        AND tanggal NOT IN (SELECT tanggal FROM hari_libur))
+SELECT id, tanggal, nama_hari, is_libur, is_weekend, is_libur_nasional, is_cuti_bersama, keterangan FROM hari_libur
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM hari_libur) + row_number() OVER (ORDER BY tanggal), tanggal, nama_hari,
+       is_libur, is_weekend, is_libur_nasional, is_cuti_bersama, keterangan FROM n
+"""
+
+
+CALENDAR_LOAD_SQL = _calendar_load_sql("2026-01-01", "2027-01-01")
+# Years are loaded in ascending order, so numbering all inserted days of 2025-2027 by date at once
+# gives the same ids as three successive loads.
+CALENDAR_YEAR_BACKFILL_SQL = _calendar_load_sql("2025-01-01", "2028-01-01")

@@ -443,3 +443,30 @@ SELECT kota, tanggal, avg_suhu, total_hujan, kondisi_dominan,
             WHEN avg_suhu <= 28 THEN 'Normal' ELSE 'Panas' END AS kategori_suhu
 FROM w
 """
+
+FORECAST_JSON_INGEST_SQL = rf"""
+WITH b AS (SELECT mentah_id, kota, diambil_pada, body FROM prakiraan_mentah
+           WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.hourly') = 'OBJECT'),
+h AS (SELECT mentah_id, kota, diambil_pada,
+             CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS a0,
+             CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS a1,
+             CAST(json_extract(body, '$.hourly.apparent_temperature') AS DOUBLE[]) AS a2,
+             CAST(json_extract(body, '$.hourly.relative_humidity_2m') AS DOUBLE[]) AS a3,
+             CAST(json_extract(body, '$.hourly.weather_code') AS DOUBLE[]) AS a4,
+             CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS a5,
+             CAST(json_extract(body, '$.hourly.precipitation') AS DOUBLE[]) AS a6,
+             CAST(json_extract(body, '$.hourly.cloud_cover') AS DOUBLE[]) AS a7
+      FROM b),
+ok AS (SELECT * FROM h WHERE len(a0) = len(a1) AND len(a0) = len(a2) AND len(a0) = len(a3) AND len(a0) = len(a4)
+                        AND len(a0) = len(a5) AND len(a0) = len(a6) AND len(a0) = len(a7)),
+ux AS (SELECT mentah_id, kota, diambil_pada, unnest(a0) AS t, unnest(a1) AS suhu, unnest(a2) AS suhu_terasa,
+              unnest(a3) AS kelembapan, unnest(a4) AS wc, unnest(a5) AS kecepatan_angin, unnest(a6) AS curah_hujan,
+              unnest(a7) AS cloudiness FROM ok),
+cx AS (SELECT *, CASE WHEN wc = floor(wc) THEN CAST(wc AS INTEGER) END AS weather_code FROM ux)
+SELECT mentah_id, diambil_pada,
+       CASE WHEN regexp_full_match(t, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}')
+            THEN TRY_CAST(replace(t, 'T', ' ') AS TIMESTAMP) END AS waktu,
+       kota, suhu, suhu_terasa, kelembapan, {_DECODE} AS kondisi, {_DECODE_FINE} AS deskripsi,
+       kecepatan_angin, curah_hujan, cloudiness
+FROM cx
+"""

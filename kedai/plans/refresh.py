@@ -56,3 +56,22 @@ def daily_refresh_all(spark: SparkSession, data_dir: str, store_root: str | None
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
     report, _ = daily_refresh(spark, data_dir, store)
     return report.select(*[F.col(c) for c in report.columns])
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------------
+
+def _refresh_sql() -> str:
+    from kedai.plans.calendar import CALENDAR_LOAD_SQL
+    from kedai.plans.forecast import WEATHER_FORECAST_INGEST_SQL
+    from kedai.plans.reports import REPORT_SQL_BODY
+    from kedai.plans.revenue import REVENUE_MONTH_RELOAD_SQL
+
+    body = (REPORT_SQL_BODY.strip()[len("WITH "):]
+            .replace("FROM cuaca_historis", "FROM ch")
+            .replace("FROM pendapatan_harian p", "FROM ph p")
+            .replace("LEFT JOIN hari_libur h", "LEFT JOIN hl h"))
+    return (f"WITH ch AS ({WEATHER_FORECAST_INGEST_SQL}),\nph AS ({REVENUE_MONTH_RELOAD_SQL}),\n"
+            f"hl AS ({CALENDAR_LOAD_SQL}),\n{body}\nSELECT * FROM r")
+
+
+DAILY_REFRESH_ALL_SQL = _refresh_sql()

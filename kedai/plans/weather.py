@@ -219,3 +219,21 @@ SELECT berkas, dimuat_pada, baris,
        CASE WHEN regexp_full_match(trim(cloudiness), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN TRY_CAST(trim(cloudiness) AS DOUBLE) END AS cloudiness
 FROM cuaca_berkas
 """
+
+_TYPED_CTE = "t AS (" + WEATHER_TYPE_COERCION_SQL + ")"
+
+WEATHER_FILE_LOAD_SQL = "WITH " + _TYPED_CTE + """,
+k AS (SELECT kota, waktu, arg_max((suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan,
+                                   cloudiness), (dimuat_pada, baris)) AS r
+      FROM t WHERE waktu IS NOT NULL GROUP BY kota, waktu)
+SELECT waktu, kota, suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan, cloudiness
+FROM cuaca_historis o WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.kota = o.kota AND k.waktu = o.waktu)
+UNION ALL SELECT waktu, kota, r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8] FROM k
+"""
+
+WEATHER_FILE_APPEND_SQL = "WITH " + _TYPED_CTE + """
+SELECT waktu, kota, suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan, cloudiness
+FROM cuaca_historis
+UNION ALL
+SELECT waktu, kota, suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan, cloudiness FROM t
+"""
