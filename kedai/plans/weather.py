@@ -63,7 +63,8 @@ def merge_weather_files(hourly: DataFrame, typed: DataFrame) -> DataFrame:
     """
     loadable = typed.where(F.col("waktu").isNotNull())
     latest = latest_per_key(loadable.drop("berkas"), ["kota", "waktu"], ["dimuat_pada", "baris"])
-    return upsert(hourly_columns(hourly), hourly_columns(latest), ["kota", "waktu"])
+    # NULL-safe keys: a file row without an outlet name replaces itself on a reload.
+    return upsert(hourly_columns(hourly), hourly_columns(latest), ["kota", "waktu"], null_safe=True)
 
 
 def weather_file_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -227,7 +228,8 @@ k AS (SELECT kota, waktu, arg_max((suhu, suhu_terasa, kelembapan, kondisi, deskr
                                    cloudiness), (dimuat_pada, baris)) AS r
       FROM t WHERE waktu IS NOT NULL GROUP BY kota, waktu)
 SELECT waktu, kota, suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan, cloudiness
-FROM cuaca_historis o WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.kota = o.kota AND k.waktu = o.waktu)
+FROM cuaca_historis o
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.kota IS NOT DISTINCT FROM o.kota AND k.waktu = o.waktu)
 UNION ALL SELECT waktu, kota, r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8] FROM k
 """
 

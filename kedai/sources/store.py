@@ -107,7 +107,8 @@ class TableStore:
         rows = self.spark.read.parquet(staged)
         if mode == "append" and key and self.exists(name):
             # Appending is made idempotent by skipping rows whose key is already stored.
-            rows = rows.join(self.spark.read.parquet(self.path(name)).select(*key), list(key), "left_anti")
+            stored = self.spark.read.parquet(self.path(name)).select(*key)
+            rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
         writer = rows.write
         if mode == "partitions":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

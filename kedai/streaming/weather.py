@@ -67,7 +67,9 @@ def merge_file_batch(current: DataFrame, rows: DataFrame) -> DataFrame:
     original = current.where(F.col("_t").isNull())
     loaded = current.where(F.col("_t").isNotNull())
     newest = latest_by(loaded.unionByName(rows), ["kota", "waktu"], ["_t", "_o"])
-    kept = original.join(newest.select("kota", "waktu"), ["kota", "waktu"], "left_anti")
+    keys = newest.select(F.col("kota").alias("_k"), F.col("waktu").alias("_w"))
+    kept = original.join(keys, original["kota"].eqNullSafe(keys["_k"]) & (original["waktu"] == keys["_w"]),
+                         "left_anti")
     return kept.unionByName(newest.select(*kept.columns))
 
 
