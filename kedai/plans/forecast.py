@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.functions.weather import rain_bucket, temperature_bucket
@@ -154,11 +154,12 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
     months = (touched.where(F.col("_day").isNotNull())
               .select(F.trunc("_day", "month").alias("bulan")).distinct())
     current = store.read(table)
-    in_scope = current.join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
-    counts = {"rows_in_touched_months": in_scope.count(), "payloads_rejected": rejected.count()}
+    seen = Observation("in_scope")
+    in_scope = (current.join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
+                .observe(seen, F.count(F.lit(1)).alias("n")))
     result = with_month(forecast_ingest(in_scope, payloads, inclusive_end))
     staged = store.replace_partitions(table, result, ["bulan"])
-    counts["rows_written"] = spark.read.parquet(staged).count()
+    counts = {"rows_in_touched_months": seen.get["n"], "rows_written": spark.read.parquet(staged).count()}
     log.info("forecast ingest: %s", counts)
     return counts
 

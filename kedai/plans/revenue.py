@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.calendar import day_name
@@ -50,18 +50,21 @@ def reload_months(store: TableStore, new: DataFrame) -> dict[str, int]:
     """Validate ``new`` daily rows, then rewrite only the months they touch in the store's table.
 
     Each touched month partition is rebuilt from its surviving old rows plus the new rows,
-    staged, and published with a dynamic partition overwrite.
+    staged, and published with a dynamic partition overwrite. Row counts are observed
+    during that single write.
     """
     require_dates(new)
-    new = new.select(*COLUMNS).cache()
     touched = new.select(F.trunc("tanggal", "month").alias("bulan")).distinct()
     old = store.read(TABLE)
     old_touched = old.join(F.broadcast(touched), "bulan", "left_semi").drop("bulan")
-    rebuilt = month_reload(old_touched, new)
-    counts = {"inserted": new.count()}
-    counts["removed"] = old_touched.count() - (rebuilt.count() - counts["inserted"])
-    store.replace_partitions(TABLE, with_month(rebuilt), ["bulan"])
-    new.unpersist()
+    seen_old, seen_new, seen_kept = Observation("old"), Observation("new"), Observation("kept")
+    covered = new.select("kota", F.trunc("tanggal", "month").alias("bulan")).distinct()
+    kept = (with_month(old_touched.observe(seen_old, F.count(F.lit(1)).alias("n")))
+            .join(covered, ["kota", "bulan"], "left_anti").drop("bulan")
+            .observe(seen_kept, F.count(F.lit(1)).alias("n")))
+    inserted = new.select(*COLUMNS).observe(seen_new, F.count(F.lit(1)).alias("n"))
+    store.replace_partitions(TABLE, with_month(kept.unionByName(inserted)), ["bulan"])
+    counts = {"inserted": seen_new.get["n"], "removed": seen_old.get["n"] - seen_kept.get["n"]}
     log.info("revenue month reload: %s", counts)
     return counts
 

@@ -17,6 +17,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kedai.functions.parsing import amount_column_choice, clean_amount, header_names, parse_order_time
 from kedai.session import scratch_dir
@@ -170,16 +171,28 @@ def export_version_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_daily_revenue(daily: DataFrame, path: str) -> None:
     """Stage daily rows as headed CSV, one folder per export, rows ordered by date."""
     (daily.repartition("export_id").sortWithinPartitions("export_id", "tanggal")
-     .write.mode("overwrite").option("header", True).partitionBy("export_id").csv(path))
+     .write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).partitionBy("export_id").csv(path))
+
+
+STAGED_DAILY = T.StructType([
+    T.StructField("kota", T.StringType()),
+    T.StructField("tanggal", T.DateType()),
+    T.StructField("total_pendapatan", T.LongType()),
+    T.StructField("export_id", T.LongType()),
+])
 
 
 def sales_daily_revenue(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
-    """Daily revenue per export in the export's month; staged as CSV per export."""
+    """Daily revenue per export in the export's month; staged as CSV per export, returned from the stage."""
     model = SalesModel.read(spark, data_dir)
     daily = (model.daily_per_export().join(model.exports.select("export_id", "kota"), "export_id")
              .select("export_id", "kota", "tanggal", "total_pendapatan"))
-    stage_daily_revenue(daily, stage_path or scratch_dir(spark, "sales-daily"))
-    return daily
+    path = stage_path or scratch_dir(spark, "sales-daily")
+    stage_daily_revenue(daily, path)
+    staged = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False).schema(STAGED_DAILY).csv(path))
+    return staged.select("export_id", "kota", "tanggal", "total_pendapatan")
 
 
 def current_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,23 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seq = 0
+        # Tables this instance has already recovered or seen; both facts only ever become true.
+        self._recovered: set[str] = set()
+        self._existing: set[str] = set()
 
     # -- paths and reads -------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        if name in self._existing:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-            return True
         except AnalysisException:
             return False
+        self._existing.add(name)
+        return True
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table, finishing an interrupted publish first."""
@@ -90,7 +96,10 @@ class TableStore:
 
     # -- writes -----------------------------------------------------------------------
     def recover(self, name: str) -> None:
-        """Publish again any staged copy whose publish did not finish."""
+        """Publish again any staged copy whose publish did not finish (checked once per instance)."""
+        if name in self._recovered:
+            return
+        self._recovered.add(name)
         entries = self.log_entries(name).where(F.col("event").isin("staged", "published"))
         pending = (entries.groupBy("run_id")
                    .agg(F.max_by(F.struct("mode", "partition_by", "location", "note"), F.col("seq")).alias("s"),
@@ -119,6 +128,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._existing.add(name)
         self._log(name, run_id, "published", mode, partition_by, staged, ",".join(key))
 
     def _write(self, name: str, df: DataFrame, mode: str, partition_by: Sequence[str],
