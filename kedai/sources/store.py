@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
@@ -48,6 +47,8 @@ class TableStore:
         # Tables this instance has already recovered or seen; both facts only ever become true.
         self._recovered: set[str] = set()
         self._existing: set[str] = set()
+        # The log, read once and then kept current by this instance (one writer per store).
+        self._entries: list[dict] | None = None
 
     # -- paths and reads -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -77,22 +78,28 @@ class TableStore:
         self._seq += 1
         row = (dt.datetime.now(), self._seq, name, run_id, event, mode, ",".join(partition_by), location, note)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._read_log().append(dict(zip(LOG_SCHEMA.fieldNames(), row)))
 
-    def log_entries(self, name: str) -> DataFrame:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            log = self.spark.createDataFrame([], LOG_SCHEMA)
-        return log.where(F.col("table_name") == name)
+    def _read_log(self) -> list[dict]:
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+                self._entries = sorted((r.asDict() for r in rows), key=lambda e: (e["logged_at"], e["seq"]))
+            except AnalysisException:
+                self._entries = []
+        return self._entries
+
+    def log_entries(self, name: str) -> list[dict]:
+        """This table's log entries in order."""
+        return [e for e in self._read_log() if e["table_name"] == name]
 
     def mark(self, name: str, note: str) -> None:
         """Record a progress marker for ``name`` (for example the last applied input)."""
         self._log(name, uuid.uuid4().hex, "marker", note=note)
 
     def last_marker(self, name: str) -> str | None:
-        rows = (self.log_entries(name).where(F.col("event") == "marker")
-                .orderBy(F.col("logged_at").desc(), F.col("seq").desc()).limit(1).collect())
-        return rows[0]["note"] if rows else None
+        markers = [e for e in self.log_entries(name) if e["event"] == "marker"]
+        return markers[-1]["note"] if markers else None
 
     # -- writes -----------------------------------------------------------------------
     def recover(self, name: str) -> None:
@@ -100,16 +107,18 @@ class TableStore:
         if name in self._recovered:
             return
         self._recovered.add(name)
-        entries = self.log_entries(name).where(F.col("event").isin("staged", "published"))
-        pending = (entries.groupBy("run_id")
-                   .agg(F.max_by(F.struct("mode", "partition_by", "location", "note"), F.col("seq")).alias("s"),
-                        F.min("logged_at").alias("t"),
-                        F.count_if(F.col("event") == "published").alias("done"))
-                   .where(F.col("done") == 0).orderBy("t").collect())
-        for row in pending:
-            parts = [p for p in row["s"]["partition_by"].split(",") if p]
-            key = [k for k in (row["s"]["note"] or "").split(",") if k]
-            self._publish(name, row["run_id"], row["s"]["location"], row["s"]["mode"], parts, key)
+        staged: dict[str, dict] = {}
+        done: set[str] = set()
+        for e in self.log_entries(name):
+            if e["event"] == "staged":
+                staged[e["run_id"]] = e
+            elif e["event"] == "published":
+                done.add(e["run_id"])
+        for run_id, e in staged.items():
+            if run_id not in done:
+                parts = [p for p in (e["partition_by"] or "").split(",") if p]
+                key = [k for k in (e["note"] or "").split(",") if k]
+                self._publish(name, run_id, e["location"], e["mode"], parts, key)
 
     def _publish(self, name: str, run_id: str, staged: str, mode: str, partition_by: Sequence[str],
                  key: Sequence[str] = ()) -> None:

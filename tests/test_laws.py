@@ -80,9 +80,11 @@ def test_store_recovers_an_interrupted_publish(spark, store):
     staged = f"{store.root}/_staging/t/manual"
     spark.createDataFrame([(3, "c")], "k int, v string").write.parquet(staged)
     store._log("t", "manual", "staged", "overwrite", (), staged)
-    assert snapshot(store.read("t")) == [(3, "c")]
-    store.append("t", spark.createDataFrame([(3, "c"), (4, "d")], "k int, v string"), key=["k"])
-    assert snapshot(store.read("t")) == [(3, "c"), (4, "d")]
+    # The next run opens the store afresh and finishes the publish before reading.
+    restarted = TableStore(spark, store.root)
+    assert snapshot(restarted.read("t")) == [(3, "c")]
+    restarted.append("t", spark.createDataFrame([(3, "c"), (4, "d")], "k int, v string"), key=["k"])
+    assert snapshot(restarted.read("t")) == [(3, "c"), (4, "d")]
 
 
 def test_calendar_build_with_made_up_holidays(spark):
