@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kedai.functions.parsing import amount_column_choice, clean_amount, header_names, parse_order_time
-from kedai.session import scratch_dir
+from kedai.session import checkpoint_root, scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
 
@@ -106,11 +106,18 @@ def export_versions(months: DataFrame, exports: DataFrame) -> DataFrame:
 class SalesModel:
     """The per-export facts of a set of exports and lines, computed once and reused."""
 
-    def __init__(self, lines: DataFrame, exports: DataFrame):
+    def __init__(self, lines: DataFrame, exports: DataFrame, materialize: bool = True):
         self.lines = lines
         self.exports = exports
         self.cleaned = clean_lines(lines, exports)
-        self.days = export_days(self.cleaned)
+        days = export_days(self.cleaned)
+        if materialize:
+            # The (export, day) aggregate is small but feeds several branches that prune it
+            # differently; computing it once and cutting the lineage keeps the line table to a
+            # single scan for all per-export decisions.
+            checkpoint_root(lines.sparkSession)
+            days = days.checkpoint(eager=True)
+        self.days = days
         self.months = export_months(self.days)
         self.versions = export_versions(self.months, exports)
 
