@@ -173,7 +173,7 @@ def load_calendar(store: TableStore, staged_path: str, table: str = "hari_libur"
     store.append(table, numbered, key=["tanggal"])
     incoming.unpersist()
     new_rows.unpersist()
-    log.info("calendar load %s: %s", staged_path, counts)
+    store.report(table, counts)
     return counts
 
 

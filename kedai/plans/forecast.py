@@ -64,7 +64,8 @@ def range_end_instants(payloads: DataFrame) -> DataFrame:
             .distinct())
 
 
-def forecast_ingest(hourly: DataFrame, payloads: DataFrame, inclusive_end: bool = False) -> DataFrame:
+def forecast_ingest(hourly: DataFrame, payloads: DataFrame, inclusive_end: bool = False,
+                    observed: tuple[Observation, Observation] | None = None) -> DataFrame:
     """The hourly table after loading all payloads at once.
 
     New rows: per (kota, waktu) the row of the latest fetch (diambil_pada, then payload_id),
@@ -76,7 +77,11 @@ def forecast_ingest(hourly: DataFrame, payloads: DataFrame, inclusive_end: bool
     new = latest_per_key(rows.drop("weather_code"), ["kota", "waktu"], ["diambil_pada", "payload_id"])
     instants = range_end_instants(payloads) if inclusive_end else None
     kept = replace_covered(hourly_columns(hourly), "waktu", ["kota"], fetch_ranges(payloads), instants)
-    return kept.unionByName(hourly_columns(new))
+    new = hourly_columns(new)
+    if observed is not None:
+        kept = kept.observe(observed[0], F.count(F.lit(1)).alias("n"))
+        new = new.observe(observed[1], F.count(F.lit(1)).alias("n"))
+    return kept.unionByName(new)
 
 
 def _order(ts: str = "diambil_pada", pid: str = "payload_id"):
@@ -154,13 +159,14 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
     months = (touched.where(F.col("_day").isNotNull())
               .select(F.trunc("_day", "month").alias("bulan")).distinct())
     current = store.read(table)
-    seen = Observation("in_scope")
+    seen, kept, inserted = Observation("in_scope"), Observation("kept"), Observation("inserted")
     in_scope = (current.join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
                 .observe(seen, F.count(F.lit(1)).alias("n")))
-    result = with_month(forecast_ingest(in_scope, payloads, inclusive_end))
-    staged = store.replace_partitions(table, result, ["bulan"])
-    counts = {"rows_in_touched_months": seen.get["n"], "rows_written": spark.read.parquet(staged).count()}
-    log.info("forecast ingest: %s", counts)
+    result = with_month(forecast_ingest(in_scope, payloads, inclusive_end, observed=(kept, inserted)))
+    store.replace_partitions(table, result, ["bulan"])
+    counts = {"removed": seen.get["n"] - kept.get["n"], "inserted": inserted.get["n"],
+              "payloads_rejected": spark.read.parquet(store.path(f"{table}_prakiraan_ditolak")).count()}
+    store.report(table, counts)
     return counts
 
 
@@ -264,8 +270,12 @@ def forecast_json_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     """Raw forecast bodies to labelled hourly rows; unusable bodies are quarantined with a reason."""
     parsed = parse_bodies(read_table(spark, data_dir, "prakiraan_mentah"))
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
+    tally = Observation("bodies")
+    parsed = parsed.observe(tally, F.count_if(F.col("alasan").isNull()).alias("parsed"),
+                            F.count_if(F.col("alasan").isNotNull()).alias("rejected"))
     store.overwrite("prakiraan_mentah_ditolak",
                     parsed.where(F.col("alasan").isNotNull()).select("mentah_id", "kota", "diambil_pada", "alasan"))
+    store.report("prakiraan_mentah", tally.get)
     rows = explode_hourly(parsed.where(F.col("alasan").isNull()),
                           ["mentah_id", "kota", F.col("diambil_pada").cast("timestamp_ntz").alias("diambil_pada")])
     return rows.select("mentah_id", "diambil_pada", *HOURLY_COLUMNS)

@@ -65,7 +65,7 @@ def reload_months(store: TableStore, new: DataFrame) -> dict[str, int]:
     inserted = new.select(*COLUMNS).observe(seen_new, F.count(F.lit(1)).alias("n"))
     store.replace_partitions(TABLE, with_month(kept.unionByName(inserted)), ["bulan"])
     counts = {"inserted": seen_new.get["n"], "removed": seen_old.get["n"] - seen_kept.get["n"]}
-    log.info("revenue month reload: %s", counts)
+    store.report(TABLE, counts)
     return counts
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.functions.parsing import parse_decimal, parse_weather_time
@@ -78,9 +78,13 @@ def weather_file_load(spark: SparkSession, data_dir: str, store_root: str | None
     hourly = read_table(spark, data_dir, "cuaca_historis")
     quarantined = typed.where(F.col("waktu").isNull()).withColumn("alasan", F.lit("waktu_tidak_valid"))
     store.overwrite("cuaca_berkas_ditolak", quarantined)
+    tally = Observation("files")
+    typed = typed.observe(tally, F.count_if(F.col("waktu").isNotNull()).alias("loaded"),
+                          F.count_if(F.col("waktu").isNull()).alias("quarantined"))
     merged = merge_weather_files(hourly, typed)
     store.overwrite("cuaca_historis", merged.withColumn("bulan", F.trunc(F.to_date("waktu"), "month")),
                     partition_by=["bulan"])
+    store.report("cuaca_historis", tally.get)
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 
@@ -91,7 +95,7 @@ def weather_file_append(spark: SparkSession, data_dir: str, store_root: str | No
     store.seed("cuaca_historis", hourly_columns(hourly))
     typed = hourly_columns(type_weather_files(read_table(spark, data_dir, "cuaca_berkas")))
     staged = store.append("cuaca_historis", typed, key=[])
-    log.info("weather file append: %d rows appended", spark.read.parquet(staged).count())
+    store.report("cuaca_historis", {"appended": spark.read.parquet(staged).count()})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 
@@ -101,7 +105,9 @@ def weather_hourly_dedup(spark: SparkSession, data_dir: str, store_root: str | N
     """Rewrite the hourly table without exact duplicate rows; conflicting versions all stay."""
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
     hourly = read_table(spark, data_dir, "cuaca_historis").select(*HOURLY_COLUMNS)
-    store.overwrite("cuaca_historis", distinct_rows(hourly))
+    before = Observation("before")
+    staged = store.overwrite("cuaca_historis", distinct_rows(hourly.observe(before, F.count(F.lit(1)).alias("n"))))
+    store.report("cuaca_historis", {"removed": before.get["n"] - spark.read.parquet(staged).count()})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 

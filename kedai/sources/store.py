@@ -17,6 +17,8 @@ progress markers (for example the last forecast payload a replay applied).
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -24,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
@@ -97,6 +101,12 @@ class TableStore:
         """Record a progress marker for ``name`` (for example the last applied input)."""
         self._log(name, uuid.uuid4().hex, "marker", note=note)
 
+    def report(self, name: str, counts: dict) -> None:
+        """Record a load's counts in the log (and the Python log)."""
+        note = json.dumps(counts, sort_keys=True, default=str)
+        log.info("%s: %s", name, note)
+        self._log(name, uuid.uuid4().hex, "counts", note=note)
+
     def last_marker(self, name: str) -> str | None:
         markers = [e for e in self.log_entries(name) if e["event"] == "marker"]
         return markers[-1]["note"] if markers else None
