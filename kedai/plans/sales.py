@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,13 +138,16 @@ class SalesModel:
         return (per_export.groupBy("kota", "tanggal")
                 .agg(F.sum("total_pendapatan").alias("total_pendapatan")))
 
-    def current_lines(self) -> DataFrame:
-        """Cleaned lines of current exports inside their export's month, repeats kept."""
+    def current_lines(self, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Cleaned lines of current exports inside their export's month, repeats kept.
+
+        ``extra`` names further line columns to carry (for example ``payment``).
+        """
         current = self.current().select("export_id", "bulan")
         kept = (self.cleaned.join(current, "export_id")
                 .where(F.trunc(F.to_date("waktu_order"), "month") == F.col("bulan")))
         return kept.select("export_id", "baris", "kota", "kasir", F.to_date("waktu_order").alias("tanggal"),
-                           "waktu_order", "receipt", "produk", "pelanggan", "jumlah")
+                           "waktu_order", "receipt", "produk", "pelanggan", "jumlah", *extra)
 
 
 # -- jobs ----------------------------------------------------------------------------
@@ -271,6 +274,26 @@ def approx_member_count(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
             .agg(F.approx_count_distinct("pelanggan", rsd).cast("double").alias("anggota")))
 
 
+def payment_mix_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers pay on weekends, weekdays and days off: per outlet, day type and payment method
+    (trimmed, lower-cased; empty or missing as ``tidak diketahui``), lines, revenue and the share of
+    that outlet and day type's revenue. Days outside the calendar are weekdays that are not off."""
+    lines = SalesModel.read(spark, data_dir).current_lines(extra=("payment",))
+    per_day = (lines.groupBy("kota", "tanggal", F.lower(F.trim("payment")).alias("metode"))
+               .agg(F.count(F.lit(1)).alias("baris"), F.sum("jumlah").alias("pendapatan")))
+    calendar = read_table(spark, data_dir, "hari_libur").select("tanggal", "is_weekend", "is_libur")
+    # The calendar is one row per day, so its size is bounded by its day span.
+    labelled = per_day.join(F.broadcast(calendar), "tanggal", "left").select(
+        "kota", F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday").alias("tipe_hari"),
+        F.coalesce(F.col("is_libur"), F.lit(False)).alias("is_libur"),
+        F.when(F.coalesce(F.col("metode"), F.lit("")) == "", "tidak diketahui").otherwise(F.col("metode"))
+        .alias("metode_bayar"), "baris", "pendapatan")
+    mix = (labelled.groupBy("kota", "tipe_hari", "is_libur", "metode_bayar")
+           .agg(F.sum("baris").alias("baris"), F.sum("pendapatan").alias("pendapatan")))
+    total = F.sum("pendapatan").over(Window.partitionBy("kota", "tipe_hari", "is_libur"))
+    return mix.withColumn("pangsa", F.when(total != 0, F.col("pendapatan") / total))
+
+
 # -- reference SQL (DuckDB) for tests ------------------------------------------------
 
 SALES_BASE_SQL = r"""
@@ -364,3 +387,16 @@ SELECT kota, tanggal, count(DISTINCT (export_id, coalesce(receipt, chr(0) || 'nu
        sum(jumlah) / count(DISTINCT (export_id, coalesce(receipt, chr(0) || 'null'))) AS rata_struk
 FROM cl GROUP BY kota, tanggal
 """
+
+PAYMENT_MIX_BY_DAY_TYPE_SQL = "WITH " + SALES_BASE_SQL + """,
+pl AS (SELECT cl.kota, CASE WHEN h.is_weekend THEN 'Weekend' ELSE 'Weekday' END AS tipe_hari,
+              coalesce(h.is_libur, false) AS is_libur,
+              CASE WHEN coalesce(lower(trim(cl.payment)), '') = '' THEN 'tidak diketahui' ELSE lower(trim(cl.payment)) END
+                AS metode_bayar, cl.jumlah
+       FROM cl LEFT JOIN hari_libur h ON h.tanggal = cl.tanggal),
+mx AS (SELECT kota, tipe_hari, is_libur, metode_bayar, count(*) AS baris, sum(jumlah)::bigint AS pendapatan
+       FROM pl GROUP BY ALL)
+SELECT *, CASE WHEN sum(pendapatan) OVER (PARTITION BY kota, tipe_hari, is_libur) <> 0
+               THEN pendapatan / sum(pendapatan) OVER (PARTITION BY kota, tipe_hari, is_libur) END AS pangsa
+FROM mx
+"""

@@ -32,7 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset folder is an error, since a machine-local path would not be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext; the conf setting is all there is
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
+        return root
     if not root:
         current = sc.getCheckpointDir()
         if current:
