@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.plans import analytics, models, sales
+from kedai.plans import analytics, calendar, forecast, models, sales
 from kedai.plans.analytics import report
 from tests.oracle import data_dir
 
@@ -83,5 +83,21 @@ def test_weather_clusters_cover_every_summarized_day(spark):
 def test_forecast_prediction_formula(spark):
     d = data_dir("sf0.01")
     fit = {r.kota: r for r in models.revenue_weather_regression(spark, d).collect() if r.intersep is not None}
-    preds = models.revenue_forecast_from_weather(spark, d).collect()
-    assert preds and all(p.kota in fit for p in preds)
+    outlook = forecast.forecast_daily_outlook(spark, d).collect()
+    flags = {r.tanggal: r for r in calendar.build_calendar(spark, analytics.read_table(spark, d, "daftar_libur"),
+                                                           "2026-01-01", "2026-12-31").collect()}
+    expected = {}
+    for o in outlook:
+        if o.kota not in fit:
+            continue
+        f = fit[o.kota]
+        c = flags[o.tanggal]
+        if o.total_hujan is None or o.avg_suhu is None:
+            expected[(o.kota, o.tanggal)] = None
+        else:
+            expected[(o.kota, o.tanggal)] = (f.intersep + f.koef_hujan * o.total_hujan + f.koef_suhu * o.avg_suhu
+                                             + f.koef_weekend * c.is_weekend + f.koef_libur * c.is_libur)
+    got = {(p.kota, p.tanggal): p.prediksi for p in models.revenue_forecast_from_weather(spark, d).collect()}
+    assert got.keys() == expected.keys() and expected
+    for key, want in expected.items():
+        assert (got[key] is None and want is None) or math.isclose(got[key], want, rel_tol=1e-9)
