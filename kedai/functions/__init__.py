@@ -6,7 +6,7 @@ Every function here takes and returns :class:`pyspark.sql.Column` objects built
 
 from kedai.functions.calendar import day_name, day_note, day_type, is_leave_day, is_weekend, monday_of
 from kedai.functions.parsing import (
-    amount_column_choice, clean_amount, header_names, parse_clock_time, parse_decimal,
+    amount_column_choice, clean_amount, header_names, iso_date, iso_minute, parse_clock_time, parse_decimal,
     parse_order_time, parse_weather_time,
 )
 from kedai.functions.weather import (
@@ -16,7 +16,7 @@ from kedai.functions.weather import (
 
 __all__ = [
     "amount_column_choice", "clean_amount", "day_name", "day_note", "day_type", "decode_condition",
-    "decode_description", "header_names", "is_leave_day", "is_weekend", "monday_of", "parse_clock_time",
+    "decode_description", "header_names", "iso_date", "iso_minute", "is_leave_day", "is_weekend", "monday_of", "parse_clock_time",
     "parse_decimal", "parse_order_time", "parse_weather_time", "rain_bucket", "rounded_mean",
     "rounded_sum", "temperature_bucket", "to_decimal6", "within_hours",
 ]

@@ -77,3 +77,13 @@ def amount_column_choice(names: Column) -> Column:
         F.when(F.array_contains(names, "net amount"), F.lit("net amount"))
         .when(F.array_contains(names, "total amount"), F.lit("total amount"))
     )
+
+
+def iso_minute(ts: Column) -> Column:
+    """A time as ``yyyy-MM-ddTHH:mm`` text."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm")
+
+
+def iso_date(date: Column) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
+    return F.date_format(date, "yyyy-MM-dd")

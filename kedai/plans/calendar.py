@@ -33,6 +33,12 @@ def holiday_list(daftar_libur: DataFrame) -> DataFrame:
             .select("tanggal", "nama", "jumlah_entri", is_leave_day(F.col("nama")).alias("is_cuti_bersama")))
 
 
+def holidays_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A holiday list from (tanggal, nama) pairs, numbered in the given order as ``urutan``."""
+    numbered = [(i + 1, d, n) for i, (d, n) in enumerate(rows)]
+    return spark.createDataFrame(numbered, "urutan bigint, tanggal date, nama string")
+
+
 def date_range(spark: SparkSession, start: str, end: str) -> DataFrame:
     """Every date from ``start`` to ``end`` inclusive, one row each."""
     return spark.range(1).select(

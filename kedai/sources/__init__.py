@@ -1,7 +1,13 @@
 """Readers and writers: the input tables, CSV staging files and the table store."""
 
-from kedai.sources.files import read_csv, write_csv
+from kedai.sources.exports import (
+    export_amounts, first_present, normalize_headers, read_forecast_files, read_sales_export,
+)
+from kedai.sources.files import preview, read_csv, write_csv
 from kedai.sources.store import TableStore
-from kedai.sources.tables import read_table
+from kedai.sources.tables import read_jdbc, read_table
 
-__all__ = ["TableStore", "read_csv", "read_table", "write_csv"]
+__all__ = [
+    "TableStore", "export_amounts", "first_present", "normalize_headers", "preview", "read_csv",
+    "read_forecast_files", "read_jdbc", "read_sales_export", "read_table", "write_csv",
+]
