@@ -174,7 +174,7 @@ def load_calendar(store: TableStore, staged_path: str, table: str = "hari_libur"
     counts = {"inserted": new_rows.count(), "rejected": rejected.count()}
     counts["present"] = valid.count() - counts["inserted"]
     if counts["rejected"]:
-        store.append(f"{table}_ditolak", rejected, key=["tanggal"])
+        store.write_audit(f"{table}_ditolak", rejected)
     numbered = assign_ids(new_rows, greatest_id(existing), "tanggal").select(*CALENDAR_TABLE.fieldNames())
     store.append(table, numbered, key=["tanggal"])
     incoming.unpersist()

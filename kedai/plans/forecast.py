@@ -19,7 +19,7 @@ from kedai.functions.weather import rain_bucket, temperature_bucket
 from kedai.operators.dedup import latest_per_key
 from kedai.operators.loads import covered_days, replace_covered
 from kedai.operators.weather import daily_weather, explode_hourly, hourly_columns, payload_problem
-from kedai.plans.weather import DAILY_WEATHER_SQL_BODY
+from kedai.plans.weather import DAILY_WEATHER_SQL_BODY, hourly_store, with_month
 from kedai.schemas import FORECAST_BODY, FORECAST_DAYS, HOURLY_COLUMNS, WEATHER_CODES
 from kedai.session import scratch_dir
 from kedai.sources.files import write_csv
@@ -117,7 +117,7 @@ def forecast_payload_explode(spark: SparkSession, data_dir: str, store_root: str
     """One labelled row per hour of each valid payload; invalid payloads are quarantined."""
     payloads = read_table(spark, data_dir, "prakiraan_cuaca")
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    store.overwrite("prakiraan_cuaca_ditolak", rejected_payloads(payloads))
+    store.write_audit("prakiraan_cuaca_ditolak", rejected_payloads(payloads))
     return payload_rows(payloads).drop("weather_code")
 
 
@@ -129,18 +129,6 @@ def weather_code_decode(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("jumlah_jam")))
 
 
-def _weather_store(spark: SparkSession, data_dir: str, store_root: str | None) -> TableStore:
-    store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    hourly = hourly_columns(read_table(spark, data_dir, "cuaca_historis"))
-    store.seed("cuaca_historis", with_month(hourly), partition_by=["bulan"])
-    return store
-
-
-def with_month(hourly: DataFrame) -> DataFrame:
-    """Add the hourly table's partition column, the first day of the month of ``waktu``."""
-    return hourly.withColumn("bulan", F.trunc(F.to_date("waktu"), "month"))
-
-
 def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: bool = False,
                       table: str = "cuaca_historis") -> dict[str, int]:
     """Load payloads into the store's hourly table, rewriting only the month partitions they touch.
@@ -150,7 +138,7 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
     """
     spark = store.spark
     rejected = rejected_payloads(payloads)
-    store.overwrite(f"{table}_prakiraan_ditolak", rejected)
+    store.write_audit(f"{table}_prakiraan_ditolak", rejected)
     days = fetch_ranges(payloads).select("_day")
     new_days = payload_rows(payloads).select(F.to_date("waktu").alias("_day"))
     touched = days.union(new_days)
@@ -172,7 +160,7 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
 
 def weather_forecast_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Daily weather job: load forecast payloads, replacing each outlet's forecast range."""
-    store = _weather_store(spark, data_dir, store_root)
+    store = hourly_store(spark, data_dir, store_root)
     ingest_into_store(store, read_table(spark, data_dir, "prakiraan_cuaca"))
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
@@ -180,7 +168,7 @@ def weather_forecast_ingest(spark: SparkSession, data_dir: str, store_root: str
 def weather_range_replace_inclusive(spark: SparkSession, data_dir: str, store_root: str | None = None
                                     ) -> DataFrame:
     """Forecast load whose delete range also covers 00:00 right after the last forecast day."""
-    store = _weather_store(spark, data_dir, store_root)
+    store = hourly_store(spark, data_dir, store_root)
     ingest_into_store(store, read_table(spark, data_dir, "prakiraan_cuaca"), inclusive_end=True)
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
@@ -188,7 +176,7 @@ def weather_range_replace_inclusive(spark: SparkSession, data_dir: str, store_ro
 def forecast_load_replay(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Catch-up replay of forecast runs in fetch order; records the last applied payload so a
     restart resumes after it."""
-    store = _weather_store(spark, data_dir, store_root)
+    store = hourly_store(spark, data_dir, store_root)
     payloads = read_table(spark, data_dir, "prakiraan_cuaca")
     marker = store.last_marker("replay_cuaca_historis")
     if marker:
@@ -273,7 +261,7 @@ def forecast_json_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     tally = Observation("bodies")
     parsed = parsed.observe(tally, F.count_if(F.col("alasan").isNull()).alias("parsed"),
                             F.count_if(F.col("alasan").isNotNull()).alias("rejected"))
-    store.overwrite("prakiraan_mentah_ditolak",
+    store.write_audit("prakiraan_mentah_ditolak",
                     parsed.where(F.col("alasan").isNotNull()).select("mentah_id", "kota", "diambil_pada", "alasan"))
     store.report("prakiraan_mentah", tally.get)
     rows = explode_hourly(parsed.where(F.col("alasan").isNull()),

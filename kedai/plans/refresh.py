@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators.weather import daily_weather
+from kedai.operators.weather import daily_weather, hourly_columns
 from kedai.plans import calendar as cal
 from kedai.plans import forecast, revenue
 from kedai.plans.reports import revenue_report
 from kedai.plans.sales import SalesModel
+from kedai.plans.weather import with_month
 from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
@@ -31,9 +32,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, store: TableStore, start:
     leaves its own table as it was and a rerun after a stop gives the same tables.
     """
     inputs = {name: read_table(spark, data_dir, name) for name in REQUIRED}
-    store.seed("cuaca_historis", forecast.with_month(inputs["cuaca_historis"].select(
-        "waktu", "kota", "suhu", "suhu_terasa", "kelembapan", "kondisi", "deskripsi", "kecepatan_angin",
-        "curah_hujan", "cloudiness")), partition_by=["bulan"])
+    store.seed("cuaca_historis", with_month(hourly_columns(inputs["cuaca_historis"])), partition_by=["bulan"])
     store.seed(revenue.TABLE, revenue.with_month(inputs["pendapatan_harian"].select(*revenue.COLUMNS)),
                partition_by=["bulan"])
     store.seed("hari_libur", inputs["hari_libur"].select(*cal.CALENDAR_TABLE.fieldNames()))

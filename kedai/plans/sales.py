@@ -220,8 +220,8 @@ def sales_rejected_lines(spark: SparkSession, data_dir: str, store_root: str | N
         .alias("alasan"))
     rejected = tagged.where(F.col("alasan").isNotNull())
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    store.overwrite("rincian_penjualan_ditolak", rejected)
-    return store.read("rincian_penjualan_ditolak")
+    path = store.write_audit("rincian_penjualan_ditolak", rejected)
+    return spark.read.parquet(path)
 
 
 def repeated_line_groups(lines: DataFrame) -> DataFrame:

@@ -67,34 +67,55 @@ def merge_weather_files(hourly: DataFrame, typed: DataFrame) -> DataFrame:
     return upsert(hourly_columns(hourly), hourly_columns(latest), ["kota", "waktu"], null_safe=True)
 
 
-def weather_file_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Load landed weather files into the hourly table (typed, then upserted, latest file wins).
+def with_month(hourly: DataFrame) -> DataFrame:
+    """Add the hourly table's partition column, the first day of the month of ``waktu``."""
+    return hourly.withColumn("bulan", F.trunc(F.to_date("waktu"), "month"))
 
-    Rows whose time does not parse are quarantined in ``cuaca_berkas_ditolak``. The new
-    table is staged and then published, so a rerun after a stop leaves the same table.
-    """
+
+def hourly_store(spark: SparkSession, data_dir: str, store_root: str | None) -> TableStore:
+    """A store whose month-partitioned ``cuaca_historis`` starts from the data folder's table."""
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    typed = type_weather_files(read_table(spark, data_dir, "cuaca_berkas"))
-    hourly = read_table(spark, data_dir, "cuaca_historis")
+    store.seed("cuaca_historis", with_month(hourly_columns(read_table(spark, data_dir, "cuaca_historis"))),
+               partition_by=["bulan"])
+    return store
+
+
+def load_weather_files(store: TableStore, berkas: DataFrame, table: str = "cuaca_historis") -> dict[str, int]:
+    """Upsert landed file rows into the store's hourly table, rewriting only the months they touch.
+
+    Rows whose time does not parse are quarantined in ``cuaca_berkas_ditolak``.
+    """
+    typed = type_weather_files(berkas)
     quarantined = typed.where(F.col("waktu").isNull()).withColumn("alasan", F.lit("waktu_tidak_valid"))
-    store.overwrite("cuaca_berkas_ditolak", quarantined)
+    store.write_audit("cuaca_berkas_ditolak", quarantined)
     tally = Observation("files")
     typed = typed.observe(tally, F.count_if(F.col("waktu").isNotNull()).alias("loaded"),
                           F.count_if(F.col("waktu").isNull()).alias("quarantined"))
-    merged = merge_weather_files(hourly, typed)
-    store.overwrite("cuaca_historis", merged.withColumn("bulan", F.trunc(F.to_date("waktu"), "month")),
-                    partition_by=["bulan"])
-    store.report("cuaca_historis", tally.get)
+    months = (typed.where(F.col("waktu").isNotNull())
+              .select(F.trunc(F.to_date("waktu"), "month").alias("bulan")).distinct())
+    in_scope = store.read(table).join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
+    store.replace_partitions(table, with_month(merge_weather_files(in_scope, typed)), ["bulan"])
+    counts = tally.get
+    store.report(table, counts)
+    return counts
+
+
+def weather_file_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load landed weather files into the hourly table (typed, then upserted, latest file wins).
+
+    Only the months the files touch are rebuilt, staged and published, so a rerun after a
+    stop leaves the same table.
+    """
+    store = hourly_store(spark, data_dir, store_root)
+    load_weather_files(store, read_table(spark, data_dir, "cuaca_berkas"))
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 
 def weather_file_append(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Append every typed file row to the hourly table by column name, removing nothing."""
-    store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    hourly = read_table(spark, data_dir, "cuaca_historis")
-    store.seed("cuaca_historis", hourly_columns(hourly))
-    typed = hourly_columns(type_weather_files(read_table(spark, data_dir, "cuaca_berkas")))
-    staged = store.append("cuaca_historis", typed, key=[])
+    store = hourly_store(spark, data_dir, store_root)
+    typed = with_month(hourly_columns(type_weather_files(read_table(spark, data_dir, "cuaca_berkas"))))
+    staged = store.append("cuaca_historis", typed, key=[], partition_by=["bulan"])
     store.report("cuaca_historis", {"appended": spark.read.parquet(staged).count()})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
@@ -106,7 +127,9 @@ def weather_hourly_dedup(spark: SparkSession, data_dir: str, store_root: str | N
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
     hourly = read_table(spark, data_dir, "cuaca_historis").select(*HOURLY_COLUMNS)
     before = Observation("before")
-    staged = store.overwrite("cuaca_historis", distinct_rows(hourly.observe(before, F.count(F.lit(1)).alias("n"))))
+    staged = store.overwrite("cuaca_historis",
+                             with_month(distinct_rows(hourly.observe(before, F.count(F.lit(1)).alias("n")))),
+                             partition_by=["bulan"])
     store.report("cuaca_historis", {"removed": before.get["n"] - spark.read.parquet(staged).count()})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 

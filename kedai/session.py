@@ -70,13 +70,20 @@ def ship_package(spark: SparkSession) -> None:
 
     import kedai
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:  # a Spark Connect session ships code as artifacts instead
+        sc, app = None, spark.sessionId if hasattr(spark, "sessionId") else "connect"
+    if app in _SHIPPED:
         return
     root = pathlib.Path(kedai.__file__).resolve().parent
     archive = pathlib.Path(tempfile.mkdtemp(prefix="kedai-pkg-")) / "kedai.zip"
     with zipfile.ZipFile(archive, "w") as zf:
         for path in sorted(root.rglob("*.py")):
             zf.write(path, path.relative_to(root.parent))
-    sc.addPyFile(str(archive))
-    _SHIPPED.add(sc.applicationId)
+    if sc is not None:
+        sc.addPyFile(str(archive))
+    else:
+        spark.addArtifacts(str(archive), pyfile=True)
+    _SHIPPED.add(app)

@@ -24,10 +24,14 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
+# Upper bound on rows per written file, so one large partition still gives files of bounded size.
+MAX_RECORDS_PER_FILE = 2_000_000
+
 LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
@@ -81,7 +85,9 @@ class TableStore:
         """Append one entry; entries are ordered by (logged_at, seq)."""
         self._seq += 1
         row = (dt.datetime.now(), self._seq, name, run_id, event, mode, ",".join(partition_by), location, note)
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        entry = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                             for v, f in zip(row, LOG_SCHEMA.fields)])
+        entry.write.mode("append").parquet(f"{self.root}/_log")
         self._read_log().append(dict(zip(LOG_SCHEMA.fieldNames(), row)))
 
     def _read_log(self) -> list[dict]:
@@ -146,7 +152,7 @@ class TableStore:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(self.path(name))
         self._existing.add(name)
         self._log(name, run_id, "published", mode, partition_by, staged, ",".join(key))
 
@@ -155,7 +161,11 @@ class TableStore:
         self.recover(name)
         run_id = uuid.uuid4().hex
         staged = f"{self.root}/_staging/{name}/{run_id}"
-        df.write.mode("error").parquet(staged)
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("error")
+        if partition_by:
+            # Staged files are laid out per partition, so publishing them copies file for file.
+            writer = writer.partitionBy(*partition_by)
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(staged)
         self._log(name, run_id, "staged", mode, partition_by, staged, ",".join(key))
         self._publish(name, run_id, staged, mode, partition_by, key)
         return staged
@@ -178,6 +188,16 @@ class TableStore:
         """
         return self._write(name, df, "append", partition_by, key)
 
+    def write_audit(self, name: str, df: DataFrame) -> str:
+        """Overwrite an audit table (quarantine, rejects) directly.
+
+        Audit tables are rewritten whole by every run and feed no load, so they skip the
+        staging protocol; a stopped run leaves them to be rewritten by the next one.
+        """
+        df.write.mode("overwrite").parquet(self.path(name))
+        self._existing.add(name)
+        return self.path(name)
+
     def seed(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table from ``df`` when it does not exist yet."""
         self.recover(name)
