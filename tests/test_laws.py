@@ -104,3 +104,29 @@ def test_calendar_build_with_made_up_holidays(spark):
     assert (totals.jumlah_hari, totals.jumlah_weekend, totals.jumlah_libur_nasional, totals.jumlah_cuti_bersama) == (
         366, 156, 3, 2)
     assert totals.jumlah_libur == 156 + 2  # 5 January falls on a Friday, so only two add a day off
+
+
+def test_daily_refresh_twice_gives_same_tables_and_rows(spark, store):
+    from kedai.plans import refresh
+
+    folder = data_dir("odd")
+    first, _ = refresh.daily_refresh(spark, folder, store)
+    first_rows = snapshot(first)
+    tables = {name: snapshot(store.read(name).drop("bulan")) for name in ("cuaca_historis", revenue.TABLE,
+                                                                          "hari_libur")}
+    again = TableStore(spark, store.root)
+    second, counts = refresh.daily_refresh(spark, folder, again)
+    assert snapshot(second) == first_rows
+    assert counts["hari_libur"]["inserted"] == 0
+    for name, rows in tables.items():
+        assert snapshot(again.read(name).drop("bulan")) == rows
+
+
+def test_report_publish_twice_gives_same_table(spark, store):
+    from kedai.plans import analytics
+
+    folder = data_dir("odd")
+    analytics.revenue_report_publish(spark, folder, store_root=store.root)
+    first = snapshot(store.read("laporan_pendapatan"))
+    analytics.revenue_report_publish(spark, folder, store_root=store.root)
+    assert snapshot(TableStore(spark, store.root).read("laporan_pendapatan")) == first
