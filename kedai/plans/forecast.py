@@ -184,9 +184,11 @@ def forecast_load_replay(spark: SparkSession, data_dir: str, store_root: str | N
         t = F.lit(at).cast("timestamp_ntz")
         payloads = payloads.where((F.col("diambil_pada") > t) | ((F.col("diambil_pada") == t)
                                                                 & (F.col("payload_id") > int(pid))))
-    current = store.read("cuaca_historis").select(*HOURLY_COLUMNS)
-    table = forecast_replay(current, payloads)
-    store.overwrite("cuaca_historis", with_month(table), partition_by=["bulan"])
+    months = (fetch_ranges(payloads).select("_day")
+              .union(payload_rows(payloads).select(F.to_date("waktu").alias("_day")))
+              .where(F.col("_day").isNotNull()).select(F.trunc("_day", "month").alias("bulan")).distinct())
+    in_scope = store.read("cuaca_historis").join(F.broadcast(months), "bulan", "left_semi").select(*HOURLY_COLUMNS)
+    store.replace_partitions("cuaca_historis", with_month(forecast_replay(in_scope, payloads)), ["bulan"])
     last = valid_payloads(payloads).select(F.max(_order()).alias("x")).first()["x"]
     if last is not None:
         store.mark("replay_cuaca_historis", f"{last['t'].isoformat(sep=' ')}|{last['p']}")

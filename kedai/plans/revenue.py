@@ -132,8 +132,10 @@ def revenue_reload_replay(spark: SparkSession, data_dir: str, store_root: str |
         at, export_id = marker.split("|")
         after = (at, int(export_id))
     model = SalesModel.read(spark, data_dir)
-    table, last = export_replay(store.read(TABLE).drop("bulan"), model, after)
-    store.overwrite(TABLE, with_month(table), partition_by=["bulan"])
+    months = model.daily_per_export().select("bulan").distinct()
+    in_scope = store.read(TABLE).join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
+    table, last = export_replay(in_scope, model, after)
+    store.replace_partitions(TABLE, with_month(table), ["bulan"])
     row = last.first()["x"]
     if row is not None:
         store.mark("replay_pendapatan_harian", f"{row['diekspor_pada'].isoformat(sep=' ')}|{row['export_id']}")

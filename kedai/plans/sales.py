@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kedai.functions.parsing import amount_column_choice, clean_amount, header_names, parse_order_time
-from kedai.session import checkpoint_root, scratch_dir
+from kedai.session import materialize as materialize_frame
+from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
 
@@ -115,8 +116,7 @@ class SalesModel:
             # The (export, day) aggregate is small but feeds several branches that prune it
             # differently; computing it once and cutting the lineage keeps the line table to a
             # single scan for all per-export decisions.
-            checkpoint_root(lines.sparkSession)
-            days = days.checkpoint(eager=True)
+            days = materialize_frame(days, "sales-days")
         self.days = days
         self.months = export_months(self.days)
         self.versions = export_versions(self.months, exports)

@@ -87,3 +87,14 @@ def ship_package(spark: SparkSession) -> None:
     else:
         spark.addArtifacts(str(archive), pyfile=True)
     _SHIPPED.add(app)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the data a single time and keeps
+    it readable if an executor is lost.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
