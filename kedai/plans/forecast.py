@@ -146,9 +146,8 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
         touched = touched.union(range_end_instants(payloads).select(F.to_date("_at").alias("_day")))
     months = (touched.where(F.col("_day").isNotNull())
               .select(F.trunc("_day", "month").alias("bulan")).distinct())
-    current = store.read(table)
     seen, kept, inserted = Observation("in_scope"), Observation("kept"), Observation("inserted")
-    in_scope = (current.join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
+    in_scope = (store.read_partitions(table, "bulan", months).drop("bulan")
                 .observe(seen, F.count(F.lit(1)).alias("n")))
     result = with_month(forecast_ingest(in_scope, payloads, inclusive_end, observed=(kept, inserted)))
     store.replace_partitions(table, result, ["bulan"])
@@ -187,7 +186,7 @@ def forecast_load_replay(spark: SparkSession, data_dir: str, store_root: str | N
     months = (fetch_ranges(payloads).select("_day")
               .union(payload_rows(payloads).select(F.to_date("waktu").alias("_day")))
               .where(F.col("_day").isNotNull()).select(F.trunc("_day", "month").alias("bulan")).distinct())
-    in_scope = store.read("cuaca_historis").join(F.broadcast(months), "bulan", "left_semi").select(*HOURLY_COLUMNS)
+    in_scope = store.read_partitions("cuaca_historis", "bulan", months).select(*HOURLY_COLUMNS)
     store.replace_partitions("cuaca_historis", with_month(forecast_replay(in_scope, payloads)), ["bulan"])
     last = valid_payloads(payloads).select(F.max(_order()).alias("x")).first()["x"]
     if last is not None:

@@ -55,8 +55,7 @@ def reload_months(store: TableStore, new: DataFrame) -> dict[str, int]:
     """
     require_dates(new)
     touched = new.select(F.trunc("tanggal", "month").alias("bulan")).distinct()
-    old = store.read(TABLE)
-    old_touched = old.join(F.broadcast(touched), "bulan", "left_semi").drop("bulan")
+    old_touched = store.read_partitions(TABLE, "bulan", touched).drop("bulan")
     seen_old, seen_new, seen_kept = Observation("old"), Observation("new"), Observation("kept")
     covered = new.select("kota", F.trunc("tanggal", "month").alias("bulan")).distinct()
     kept = (with_month(old_touched.observe(seen_old, F.count(F.lit(1)).alias("n")))
@@ -133,7 +132,7 @@ def revenue_reload_replay(spark: SparkSession, data_dir: str, store_root: str |
         after = (at, int(export_id))
     model = SalesModel.read(spark, data_dir)
     months = model.daily_per_export().select("bulan").distinct()
-    in_scope = store.read(TABLE).join(F.broadcast(months), "bulan", "left_semi").drop("bulan")
+    in_scope = store.read_partitions(TABLE, "bulan", months).drop("bulan")
     table, last = export_replay(in_scope, model, after)
     store.replace_partitions(TABLE, with_month(table), ["bulan"])
     row = last.first()["x"]

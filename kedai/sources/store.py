@@ -79,6 +79,15 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path(name))
 
+    def read_partitions(self, name: str, column: str, values: DataFrame) -> DataFrame:
+        """Rows of the partitions whose ``column`` value appears in ``values`` (one column).
+
+        The distinct values (calendar months, a small bounded set) are collected so the
+        filter is a literal list that prunes partitions at planning time.
+        """
+        wanted = [r[0] for r in values.distinct().collect()]
+        return self.read(name).where(F.col(column).isin(wanted))
+
     # -- the log ----------------------------------------------------------------------
     def _log(self, name: str, run_id: str, event: str, mode: str = "", partition_by: Sequence[str] = (),
              location: str = "", note: str = "") -> None:

@@ -44,8 +44,7 @@ def merge_months(store: TableStore, table: str, batch: DataFrame, month_col: str
     months = batch.select(month_col).where(F.col(month_col).isNotNull())
     if extra_months is not None:
         months = months.union(extra_months)
-    months = months.distinct()
-    current = store.read(table).join(F.broadcast(months), month_col, "left_semi")
+    current = store.read_partitions(table, month_col, months)
     store.replace_partitions(table, merge(current, batch), [month_col])
 
 
