@@ -3,7 +3,6 @@ a revenue day with neither weather nor a calendar row."""
 
 import datetime as dt
 
-
 from kedai.plans.forecast import payload_rows, rejected_payloads
 from kedai.plans.reports import revenue_report
 from kedai.plans.sales import SalesModel
