@@ -11,7 +11,7 @@ from kedai.functions.parsing import parse_decimal, parse_weather_time
 from kedai.operators.dedup import distinct_rows, latest_per_key
 from kedai.operators.loads import upsert
 from kedai.operators.weather import daily_weather, hourly_columns
-from kedai.schemas import AFTERNOON_HOURS, HOURLY_COLUMNS, UNKNOWN_WEATHER, WEATHER_CODES, WEATHER_MEASURES
+from kedai.schemas import AFTERNOON_HOURS, HOURLY_COLUMNS, UNKNOWN_WEATHER, WEATHER_CODES
 from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table

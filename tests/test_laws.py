@@ -4,7 +4,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from kedai.plans import calendar, forecast, revenue
 from kedai.plans.sales import SalesModel
