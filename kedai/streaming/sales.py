@@ -5,29 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.plans.sales import clean_lines, export_daily_revenue, export_months, export_versions
+from kedai.plans.sales import clean_lines, export_daily_revenue, export_versions
 from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
-from kedai.streaming.common import run_to_completion, stream_table
+from kedai.streaming.common import merge_months, run_to_completion, stream_table
 
+PARTIALS = "jumlah_ekspor_harian"
+EXPORT_MONTHS = "bulan_ekspor"
+OUTPUT = "pendapatan_harian"
 
-def revenue_from_partials(partials: DataFrame, exports: DataFrame) -> DataFrame:
-    """Daily revenue per (kota, tanggal) over current exports, from per (export, day) sums."""
-    months = export_months(partials)
-    current = export_versions(months, exports).select("export_id", "kota")
-    daily = export_daily_revenue(partials, months).join(current, "export_id")
-    return daily.groupBy("kota", "tanggal").agg(F.sum("total_pendapatan").alias("total_pendapatan"))
+
+def revenue_for_months(partials: DataFrame, export_months: DataFrame, exports: DataFrame) -> DataFrame:
+    """Daily revenue per (kota, tanggal) over current exports, from per (export, day) sums.
+
+    ``export_months`` gives each export's month; only exports listed there contribute, so
+    restricting both inputs to some months gives exactly those months' rows.
+    """
+    current = export_versions(export_months, exports).select("export_id", "kota")
+    daily = export_daily_revenue(partials, export_months).join(current, "export_id")
+    return (daily.groupBy("kota", "tanggal").agg(F.sum("total_pendapatan").alias("total_pendapatan"))
+            .withColumn("bulan", F.trunc("tanggal", "month")))
 
 
 def sales_stream_daily_revenue(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Streaming daily revenue; after the whole stream it equals the batch rebuild.
 
     Lines are joined to the (static) export table and summed per (export, day) by a
-    stateful streaming aggregation, exactly once through the checkpoint. Each update
-    overwrites those (export, day) sums in a partials table - absolute values, so a replay
-    is harmless - and the daily table is recomputed from the small partials table, which
-    lets an export's month and current version change as late lines arrive.
+    stateful streaming aggregation, exactly once through the checkpoint. Each micro-batch:
+
+    * upserts the updated (export, day) sums - absolute values, so a replay is harmless -
+      into the month partitions they touch;
+    * moves each touched export's month forward (an export's month is the latest month of
+      its lines, so it only ever grows) in the small export-month table;
+    * recomputes the daily revenue of the months whose exports changed (an export's old
+      and new month) and replaces just those partitions. Only if such a month ends up with
+      no revenue at all is the whole table recomputed, since a partition cannot be emptied
+      by a partition overwrite.
     """
     store = TableStore(spark, store_root or scratch_dir(spark, "stream-sales"))
     exports = read_table(spark, data_dir, "ekspor_penjualan")
@@ -37,17 +51,40 @@ def sales_stream_daily_revenue(spark: SparkSession, data_dir: str, store_root: s
             .agg(F.sum("jumlah").alias("jumlah"), F.count(F.lit(1)).alias("baris")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.cache()
-        if store.exists("jumlah_ekspor_harian"):
-            current = store.read("jumlah_ekspor_harian")
-            merged = current.join(updates.select("export_id", "tanggal"), ["export_id", "tanggal"], "left_anti")
-            store.overwrite("jumlah_ekspor_harian", merged.unionByName(updates))
+        updates = batch.withColumn("bulan", F.trunc("tanggal", "month")).cache()
+        if updates.isEmpty():
+            updates.unpersist()
+            return
+        if store.exists(PARTIALS):
+            merge_months(store, PARTIALS, updates, "bulan",
+                         lambda cur, new: cur.join(new.select("export_id", "tanggal"), ["export_id", "tanggal"],
+                                                   "left_anti").unionByName(new))
+        else:
+            store.overwrite(PARTIALS, updates, partition_by=["bulan"])
+
+        touched = updates.groupBy("export_id").agg(F.max("bulan").alias("baru"))
+        if store.exists(EXPORT_MONTHS):
+            old = store.read(EXPORT_MONTHS)
+        else:
+            old = spark.createDataFrame([], "export_id bigint, bulan date")
+        joined = old.join(touched, "export_id", "full").cache()
+        store.overwrite(EXPORT_MONTHS, joined.select("export_id", F.greatest("bulan", "baru").alias("bulan")))
+        affected = (joined.where(F.col("baru").isNotNull())
+                    .select(F.explode(F.array("bulan", F.greatest("bulan", "baru"))).alias("bulan"))
+                    .where(F.col("bulan").isNotNull()).distinct())
+        months = [r[0] for r in affected.collect()]
+
+        export_months = store.read(EXPORT_MONTHS).where(F.col("bulan").isin(months))
+        partials = store.read_partitions(PARTIALS, "bulan", affected).drop("bulan")
+        fresh = revenue_for_months(partials, export_months, exports).cache()
+        produced = {r[0] for r in fresh.select("bulan").distinct().collect()}
+        if store.exists(OUTPUT) and produced != set(months):
+            everything = revenue_for_months(store.read(PARTIALS).drop("bulan"), store.read(EXPORT_MONTHS), exports)
+            store.overwrite(OUTPUT, everything, partition_by=["bulan"])
         else:
-            store.overwrite("jumlah_ekspor_harian", updates)
-        daily = revenue_from_partials(store.read("jumlah_ekspor_harian"), exports)
-        store.overwrite("pendapatan_harian", daily.withColumn("bulan", F.trunc("tanggal", "month")),
-                        partition_by=["bulan"])
-        updates.unpersist()
+            store.replace_partitions(OUTPUT, fresh, ["bulan"])
+        for df in (updates, joined, fresh):
+            df.unpersist()
 
     run_to_completion(sums, handle, f"{store.root}/_checkpoints/sales", output_mode="update")
-    return store.read("pendapatan_harian").select("kota", "tanggal", "total_pendapatan")
+    return store.read(OUTPUT).select("kota", "tanggal", "total_pendapatan")

@@ -55,3 +55,9 @@ def test_forecast_stream_restart_resumes(spark):
         os.symlink(os.path.join(full, "prakiraan_cuaca.parquet", f), os.path.join(partial, "prakiraan_cuaca.parquet", f))
     result = weather_stream.forecast_stream_upsert(spark, partial, store_root=store_root)
     assert_same_rows(result, source, forecast.WEATHER_FORECAST_INGEST_SQL, rel=1e-7)
+
+
+def test_sales_stream_with_many_small_batches(spark):
+    folder = split_tables(spark, data_dir("odd"), "rincian_penjualan", parts=8, seed=29)
+    assert_same_rows(sales_stream.sales_stream_daily_revenue(spark, folder), data_dir("odd"),
+                     revenue.DAILY_REVENUE_REBUILD_SQL, rel=1e-7)
