@@ -68,3 +68,9 @@ def temperature_bucket(mean_temp: Column) -> Column:
         .when(mean_temp <= 28, F.lit("Normal"))
         .otherwise(F.lit("Panas"))
     )
+
+
+def whole_mean(x: Column) -> Column:
+    """Mean of whole numbers from their exact integer sum and count (NULL when there are none),
+    so the result does not depend on the order rows were added in."""
+    return F.sum(x) / F.count(x)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.calendar import day_name
+from kedai.functions.weather import whole_mean
 from kedai.plans.sales import SALES_BASE_SQL, SalesModel
 from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
@@ -163,7 +164,7 @@ def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday revenue profile per outlet: days, mean daily total and share of the outlet's total."""
     days = daily_totals(read_table(spark, data_dir, TABLE))
     per_day = (days.groupBy("kota", day_name(F.col("tanggal")).alias("nama_hari"))
-               .agg(F.count(F.lit(1)).alias("hari"), F.avg("total_pendapatan").alias("rata_pendapatan"),
+               .agg(F.count(F.lit(1)).alias("hari"), whole_mean(F.col("total_pendapatan")).alias("rata_pendapatan"),
                     F.sum("total_pendapatan").alias("_total")))
     site_total = F.sum("_total").over(Window.partitionBy("kota"))
     return per_day.select("kota", "nama_hari", "hari", "rata_pendapatan",
