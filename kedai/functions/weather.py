@@ -47,27 +47,31 @@ def rounded_sum(x: Column) -> Column:
     return F.round(F.sum(to_decimal6(x)), 2).cast("double")
 
 
-def rain_bucket(total_rain: Column) -> Column:
-    """``kategori_hujan`` of a rounded daily rain total; a missing total counts as heavy rain."""
-    return (
+def rain_bucket(total_rain: Column, null_as_unknown: bool = False) -> Column:
+    """``kategori_hujan`` of a rounded daily rain total; a missing total counts as heavy rain,
+    or gives NULL with ``null_as_unknown``."""
+    bucket = (
         F.when(total_rain == 0, F.lit("Tidak Hujan"))
         .when(total_rain <= 2, F.lit("Hujan Ringan"))
         .when(total_rain <= 5, F.lit("Hujan Sedang"))
         .otherwise(F.lit("Hujan Lebat"))
     )
+    return F.when(total_rain.isNotNull(), bucket) if null_as_unknown else bucket
 
 
-def temperature_bucket(mean_temp: Column) -> Column:
-    """``kategori_suhu`` of a rounded afternoon mean temperature; a missing one counts as hot.
+def temperature_bucket(mean_temp: Column, null_as_unknown: bool = False) -> Column:
+    """``kategori_suhu`` of a rounded afternoon mean temperature; a missing one counts as hot,
+    or gives NULL with ``null_as_unknown``.
 
     ``Hangat`` (26 to 27 inclusive) sits below ``Normal`` (above 27 up to 28).
     """
-    return (
+    bucket = (
         F.when(mean_temp < 26, F.lit("Dingin"))
         .when(mean_temp.between(26, 27), F.lit("Hangat"))
         .when(mean_temp <= 28, F.lit("Normal"))
         .otherwise(F.lit("Panas"))
     )
+    return F.when(mean_temp.isNotNull(), bucket) if null_as_unknown else bucket
 
 
 def whole_mean(x: Column) -> Column:

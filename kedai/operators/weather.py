@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kedai.functions.parsing import parse_clock_time
 from kedai.functions.weather import (
     decode_condition, decode_description, rounded_mean, rounded_sum, within_hours,
 )
-from kedai.schemas import AFTERNOON_HOURS, FORECAST_FIELDS, FORECAST_HOURLY, HOURLY_COLUMNS
+from kedai.schemas import AFTERNOON_HOURS, FORECAST_FIELDS, FORECAST_HOURLY, HOURLY_COLUMNS, WEATHER_CODES
 
 ARRAY_FIELDS: tuple[str, ...] = tuple(f.name for f in FORECAST_HOURLY.fields)
 
@@ -34,11 +34,13 @@ def payload_problem(hourly: Column) -> Column:
             .when(uneven, F.lit("panjang_tidak_sama")))
 
 
-def explode_hourly(payloads: DataFrame, carry: Sequence[str], hourly_col: str = "hourly") -> DataFrame:
+def explode_hourly(payloads: DataFrame, carry: Sequence[str], hourly_col: str = "hourly",
+                   codes: Mapping[int, tuple[str, str]] = WEATHER_CODES) -> DataFrame:
     """One labelled row per array position of each usable payload.
 
     Carries the ``carry`` columns, adds the ten hourly-table columns and ``weather_code``.
-    Payloads with a problem (:func:`payload_problem`) give no rows.
+    Payloads with a problem (:func:`payload_problem`) give no rows. ``codes`` maps weather
+    codes to (kondisi, deskripsi); other codes decode as unknown.
     """
     hourly = F.col(hourly_col)
     usable = payloads.where(payload_problem(hourly).isNull())
@@ -49,8 +51,8 @@ def explode_hourly(payloads: DataFrame, carry: Sequence[str], hourly_col: str =
         *carry,
         parse_clock_time(F.col("time")).alias("waktu"),
         *measures,
-        decode_condition(F.col("weather_code")).alias("kondisi"),
-        decode_description(F.col("weather_code")).alias("deskripsi"),
+        decode_condition(F.col("weather_code"), codes).alias("kondisi"),
+        decode_description(F.col("weather_code"), codes).alias("deskripsi"),
         F.col("weather_code"),
     )
 

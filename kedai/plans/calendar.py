@@ -7,14 +7,16 @@ dimension that is always broadcast and may be numbered with a global ordering.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.functions.calendar import day_name, day_note, is_leave_day, is_weekend
 from kedai.operators.loads import assign_ids, greatest_id, insert_missing, split_valid
-from kedai.schemas import CALENDAR, CALENDAR_COLUMNS, CALENDAR_DAY_NAME_MAX, CALENDAR_NOTE_MAX, CALENDAR_TABLE
+from kedai.schemas import (
+    CALENDAR, CALENDAR_COLUMNS, CALENDAR_DAY_NAME_MAX, CALENDAR_NOTE_MAX, CALENDAR_TABLE, WEEKEND_DAYS,
+)
 from kedai.session import scratch_dir
 from kedai.sources.files import read_csv, write_csv
 from kedai.sources.store import TableStore
@@ -45,7 +47,8 @@ def date_range(spark: SparkSession, start: str, end: str) -> DataFrame:
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("tanggal"))
 
 
-def calendar_for_dates(dates: DataFrame, daftar_libur: DataFrame) -> DataFrame:
+def calendar_for_dates(dates: DataFrame, daftar_libur: DataFrame,
+                       weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
     """Calendar rows for the given dates (column ``tanggal``) from the holiday list.
 
     The holiday side is restricted to the dates asked for and is unique per date, so it
@@ -54,7 +57,7 @@ def calendar_for_dates(dates: DataFrame, daftar_libur: DataFrame) -> DataFrame:
     holidays = holiday_list(daftar_libur).select("tanggal", "nama")
     wanted = holidays.join(dates.select("tanggal").distinct(), "tanggal", "left_semi")
     named = dates.join(F.broadcast(wanted), "tanggal", "left")
-    weekend = is_weekend(F.col("tanggal"))
+    weekend = is_weekend(F.col("tanggal"), weekend_days)
     listed = F.col("nama").isNotNull()
     return named.select(
         "tanggal",
@@ -67,9 +70,10 @@ def calendar_for_dates(dates: DataFrame, daftar_libur: DataFrame) -> DataFrame:
     )
 
 
-def build_calendar(spark: SparkSession, daftar_libur: DataFrame, start: str, end: str) -> DataFrame:
-    """The calendar for ``start`` to ``end`` inclusive."""
-    return calendar_for_dates(date_range(spark, start, end), daftar_libur)
+def build_calendar(spark: SparkSession, daftar_libur: DataFrame, start: str, end: str,
+                   weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
+    """The calendar for ``start`` to ``end`` inclusive; weekend days are weekday numbers, Monday = 0."""
+    return calendar_for_dates(date_range(spark, start, end), daftar_libur, weekend_days)
 
 
 def split_calendar(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:

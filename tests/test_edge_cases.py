@@ -53,3 +53,21 @@ def test_revenue_day_without_weather_or_calendar(spark):
     assert len(rows) == 2
     assert {(r.tipe_hari, r.kategori_hujan, r.kategori_suhu, r.is_libur, r.avg_suhu) for r in rows} == {
         ("Weekday", "Hujan Lebat", "Panas", None, None)}
+
+
+def test_options_null_labels_weekend_set_and_code_table(spark):
+    from kedai.functions import rain_bucket, temperature_bucket
+    from kedai.operators.weather import explode_hourly
+    from kedai.plans.calendar import build_calendar, holidays_frame
+
+    df = spark.createDataFrame([(None,), (0.0,)], "x double")
+    got = [tuple(r) for r in df.select(rain_bucket(df.x, True), temperature_bucket(df.x, True)).collect()]
+    assert got == [(None, None), ("Tidak Hujan", "Dingin")]
+    cal = build_calendar(spark, holidays_frame(spark, []), "2024-01-05", "2024-01-07", weekend_days=(5, 6))
+    assert [r.is_weekend for r in cal.orderBy("tanggal").collect()] == [False, True, True]
+    # A made-up code table that also knows drizzle code 53.
+    payload = spark.createDataFrame(
+        [(1, (["2024-01-05T14:00"], [29.5], [33.0], [70.0], [53], [6.0], [0.6], [60.0]))],
+        f"payload_id bigint, hourly {FORECAST_HOURLY.simpleString()}")
+    row = explode_hourly(payload, ["payload_id"], codes={53: ("Drizzle", "Gerimis Sedang")}).first()
+    assert (row.kondisi, row.deskripsi) == ("Drizzle", "Gerimis Sedang")
