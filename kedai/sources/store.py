@@ -208,7 +208,23 @@ class TableStore:
         return self.path(name)
 
     def seed(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table from ``df`` when it does not exist yet."""
+        """Create the table from ``df`` when it does not exist yet.
+
+        A new table is written in place, after a ``seeding`` log entry: a folder left by an
+        interrupted seed (``seeding`` without ``published``) is ours and is written again, while
+        a folder this store did not create is never touched.
+        """
         self.recover(name)
-        if not self.exists(name):
-            self.overwrite(name, df, partition_by)
+        events = {(e["run_id"], e["event"]) for e in self.log_entries(name)}
+        unfinished = [run for run, event in events if event == "seeding" and (run, "published") not in events]
+        if self.exists(name) and not unfinished:
+            return
+        run_id = unfinished[0] if unfinished else uuid.uuid4().hex
+        if not unfinished:
+            self._log(name, run_id, "seeding", "overwrite", partition_by, self.path(name))
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(self.path(name))
+        self._existing.add(name)
+        self._log(name, run_id, "published", "overwrite", partition_by, self.path(name))

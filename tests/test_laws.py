@@ -129,3 +129,16 @@ def test_report_publish_twice_gives_same_table(spark, store):
     first = snapshot(store.read("laporan_pendapatan"))
     analytics.revenue_report_publish(spark, folder, store_root=store.root)
     assert snapshot(TableStore(spark, store.root).read("laporan_pendapatan")) == first
+
+
+def test_seed_never_touches_a_foreign_table_and_redoes_its_own(spark, store):
+    foreign = spark.createDataFrame([(1,)], "k int")
+    foreign.write.parquet(store.path("foreign"))
+    store.seed("foreign", spark.createDataFrame([(2,)], "k int"))
+    assert snapshot(store.read("foreign")) == [(1,)]
+    # An interrupted seed: logged as started, folder partly there, never published.
+    store._log("own", "run1", "seeding", "overwrite", (), store.path("own"))
+    spark.createDataFrame([(9,)], "k int").write.parquet(store.path("own"))
+    restarted = TableStore(spark, store.root)
+    restarted.seed("own", spark.createDataFrame([(3,)], "k int"))
+    assert snapshot(restarted.read("own")) == [(3,)]
