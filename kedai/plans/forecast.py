@@ -95,14 +95,11 @@ def forecast_replay(hourly: DataFrame, payloads: DataFrame) -> DataFrame:
     Computed in one pass: a payload row survives when no later payload of the same outlet
     covers its day; an old row survives when no payload covers it.
     """
-    valid = valid_payloads(payloads)
-    covers = (covered_days(valid.select("kota", "diambil_pada", "payload_id"), ["kota"], "diambil_pada",
-                           FORECAST_DAYS))
-    last_cover = (valid.select("kota", "diambil_pada", "payload_id",
-                               F.explode(F.sequence(F.to_date("diambil_pada"),
-                                                    F.date_add(F.to_date("diambil_pada"), FORECAST_DAYS - 1)))
-                               .alias("_day"))
+    fetch_days = F.explode(F.sequence(F.to_date("diambil_pada"),
+                                      F.date_add(F.to_date("diambil_pada"), FORECAST_DAYS - 1)))
+    last_cover = (valid_payloads(payloads).select("kota", "diambil_pada", "payload_id", fetch_days.alias("_day"))
                   .groupBy("kota", "_day").agg(F.max(_order()).alias("_last")))
+    covers = last_cover.select("kota", "_day")
     rows = payload_rows(payloads).withColumn("_day", F.to_date("waktu"))
     survivors = (rows.join(last_cover, ["kota", "_day"], "left")
                  .where(F.col("_last").isNull() | (F.col("_last") <= _order())))
