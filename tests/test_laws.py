@@ -142,3 +142,29 @@ def test_seed_never_touches_a_foreign_table_and_redoes_its_own(spark, store):
     restarted = TableStore(spark, store.root)
     restarted.seed("own", spark.createDataFrame([(3,)], "k int"))
     assert snapshot(restarted.read("own")) == [(3,)]
+
+
+def partition_files(path):
+    import os
+
+    out = {}
+    for part in sorted(os.listdir(path)):
+        if part.startswith("bulan="):
+            folder = os.path.join(path, part)
+            out[part] = sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder)
+                               if f.endswith(".parquet"))
+    return out
+
+
+def test_month_reload_keeps_untouched_partition_files(spark, store):
+    folder = data_dir("odd")
+    revenue.revenue_store(spark, folder, store.root)
+    before = partition_files(store.path(revenue.TABLE))
+    new = spark.createDataFrame([(dt.date(2025, 12, 3), "Kedai_Induk_Alun_Alun", 1)],
+                                "tanggal date, kota string, total_pendapatan bigint")
+    revenue.reload_months(store, new)
+    after = partition_files(store.path(revenue.TABLE))
+    assert after["bulan=2025-12-01"] != before["bulan=2025-12-01"]
+    for part, files in before.items():
+        if part != "bulan=2025-12-01":
+            assert after[part] == files, part
