@@ -115,8 +115,13 @@ def weather_file_append(spark: SparkSession, data_dir: str, store_root: str | No
     """Append every typed file row to the hourly table by column name, removing nothing."""
     store = hourly_store(spark, data_dir, store_root)
     typed = with_month(hourly_columns(type_weather_files(read_table(spark, data_dir, "cuaca_berkas"))))
-    staged = store.append("cuaca_historis", typed, key=[], partition_by=["bulan"])
-    store.report("cuaca_historis", {"appended": spark.read.parquet(staged).count()})
+    # The touched months are rewritten as their current rows plus the new ones, so publishing
+    # the staged months again after a stop cannot add the rows twice.
+    appended = Observation("appended")
+    current = store.read_partitions("cuaca_historis", "bulan", typed.select("bulan"))
+    rows = current.unionByName(typed.observe(appended, F.count(F.lit(1)).alias("n")))
+    store.replace_partitions("cuaca_historis", rows, ["bulan"])
+    store.report("cuaca_historis", {"appended": appended.get["n"]})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 

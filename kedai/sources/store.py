@@ -86,7 +86,10 @@ class TableStore:
         filter is a literal list that prunes partitions at planning time.
         """
         wanted = [r[0] for r in values.distinct().collect()]
-        return self.read(name).where(F.col(column).isin(wanted))
+        cond = F.col(column).isin([v for v in wanted if v is not None])
+        if None in wanted:
+            cond = cond | F.col(column).isNull()
+        return self.read(name).where(cond)
 
     # -- the log ----------------------------------------------------------------------
     def _log(self, name: str, run_id: str, event: str, mode: str = "", partition_by: Sequence[str] = (),
