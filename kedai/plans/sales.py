@@ -225,14 +225,22 @@ def sales_rejected_lines(spark: SparkSession, data_dir: str, store_root: str | N
 
 
 def repeated_line_groups(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column (NULL equal to NULL) with their size."""
-    return lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("kali"))
+    """Groups of two or more lines equal in every column (NULL equal to NULL), with their size.
+
+    Equal lines share (export_id, baris), so a narrow count on those two columns finds the
+    candidates first; only candidate lines are shuffled whole to be grouped by every column.
+    """
+    shared = (lines.groupBy("export_id", "baris").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1).drop("n"))
+    candidates = lines.join(shared, ["export_id", "baris"], "left_semi")
+    return (candidates.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("kali"))
+            .where(F.col("kali") > 1))
 
 
 def sales_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines stored more than once, identical in every field, with how often each occurs."""
     groups = repeated_line_groups(read_table(spark, data_dir, "rincian_penjualan"))
-    return groups.where(F.col("kali") > 1).select("export_id", "baris", "receipt", "order_date", "kali")
+    return groups.select("export_id", "baris", "receipt", "order_date", "kali")
 
 
 def sales_export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

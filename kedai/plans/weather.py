@@ -142,7 +142,12 @@ def weather_hourly_dedup(spark: SparkSession, data_dir: str, store_root: str | N
 def weather_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlet-hours stored more than once, with how many rows and how many distinct versions."""
     hourly = read_table(spark, data_dir, "cuaca_historis").where(F.col("waktu").isNotNull())
-    versions = hourly.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # A narrow count per outlet-hour finds the repeated hours; only their rows are grouped whole.
+    repeated = (hourly.groupBy("kota", "waktu").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select(F.col("kota").alias("_k"), F.col("waktu").alias("_w")))
+    candidates = hourly.join(repeated, hourly["kota"].eqNullSafe(repeated["_k"]) & (hourly["waktu"] == repeated["_w"]),
+                             "left_semi")
+    versions = candidates.groupBy(*HOURLY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("kota", "waktu")
             .agg(F.sum("n").alias("jumlah_baris"), F.count(F.lit(1)).alias("jumlah_versi"))
             .where(F.col("jumlah_baris") > 1)
