@@ -273,9 +273,12 @@ def forecast_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet-hour forecast by two or more fetches: first against last fetched values."""
     rows = payload_rows(read_table(spark, data_dir, "prakiraan_cuaca"))
     vals = F.struct("suhu", "curah_hujan", "kondisi")
-    per_key = (rows.groupBy("kota", "waktu")
-               .agg(F.count_distinct("payload_id").alias("versi"),
-                    F.min_by(vals, _order()).alias("a"), F.max_by(vals, _order()).alias("b"))
+    # One row per (outlet-hour, fetch) first, so counting fetches needs no distinct aggregate.
+    per_fetch = (rows.groupBy("kota", "waktu", "payload_id")
+                 .agg(F.first("diambil_pada").alias("diambil_pada"), F.first(vals).alias("v")))
+    per_key = (per_fetch.groupBy("kota", "waktu")
+               .agg(F.count(F.lit(1)).alias("versi"),
+                    F.min_by("v", _order()).alias("a"), F.max_by("v", _order()).alias("b"))
                .where(F.col("versi") >= 2))
     return per_key.select("kota", "waktu", "versi", F.col("a.suhu").alias("suhu_awal"),
                           F.col("b.suhu").alias("suhu_akhir"), F.col("a.curah_hujan").alias("hujan_awal"),
