@@ -162,8 +162,7 @@ def load_calendar(store: TableStore, staged_path: str, table: str = "hari_libur"
     with their reason. A missing staged file is skipped. Returns the counts.
     """
     spark = store.spark
-    if not store.exists(table):
-        store.overwrite(table, spark.createDataFrame([], CALENDAR_TABLE))
+    store.ensure(table, CALENDAR_TABLE)
     try:
         incoming = read_csv(spark, staged_path, CALENDAR, blank_as_empty=["keterangan"]).cache()
         incoming.count()

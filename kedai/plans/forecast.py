@@ -143,6 +143,10 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
         touched = touched.union(range_end_instants(payloads).select(F.to_date("_at").alias("_day")))
     months = (touched.where(F.col("_day").isNotNull())
               .select(F.trunc("_day", "month").alias("bulan")).distinct())
+    if months.isEmpty():
+        counts = {"removed": 0, "inserted": 0, "payloads_rejected": rejected.count()}
+        store.report(table, counts)
+        return counts
     seen, kept, inserted = Observation("in_scope"), Observation("kept"), Observation("inserted")
     in_scope = (store.read_partitions(table, "bulan", months).drop("bulan")
                 .observe(seen, F.count(F.lit(1)).alias("n")))

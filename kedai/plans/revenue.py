@@ -55,6 +55,10 @@ def reload_months(store: TableStore, new: DataFrame) -> dict[str, int]:
     during that single write.
     """
     require_dates(new)
+    if new.isEmpty():
+        counts = {"inserted": 0, "removed": 0}
+        store.report(TABLE, counts)
+        return counts
     touched = new.select(F.trunc("tanggal", "month").alias("bulan")).distinct()
     old_touched = store.read_partitions(TABLE, "bulan", touched).drop("bulan")
     seen_old, seen_new, seen_kept = Observation("old"), Observation("new"), Observation("kept")

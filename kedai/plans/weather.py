@@ -93,6 +93,10 @@ def load_weather_files(store: TableStore, berkas: DataFrame, table: str = "cuaca
                           F.count_if(F.col("waktu").isNull()).alias("quarantined"))
     months = (typed.where(F.col("waktu").isNotNull())
               .select(F.trunc(F.to_date("waktu"), "month").alias("bulan")).distinct())
+    if months.isEmpty():
+        counts = {"loaded": 0, "quarantined": quarantined.count()}
+        store.report(table, counts)
+        return counts
     in_scope = store.read_partitions(table, "bulan", months).drop("bulan")
     store.replace_partitions(table, with_month(merge_weather_files(in_scope, typed)), ["bulan"])
     counts = tally.get

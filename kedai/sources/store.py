@@ -149,8 +149,14 @@ class TableStore:
                 self._publish(name, run_id, e["location"], e["mode"], parts, key)
 
     def _publish(self, name: str, run_id: str, staged: str, mode: str, partition_by: Sequence[str],
-                 key: Sequence[str] = ()) -> None:
-        rows = self.spark.read.parquet(staged)
+                 key: Sequence[str] = (), schema: T.StructType | None = None) -> None:
+        try:
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            rows = reader.parquet(staged)
+        except AnalysisException:
+            # An empty staged write leaves no data files; there is nothing to publish.
+            self._log(name, run_id, "published", mode, partition_by, staged, ",".join(key))
+            return
         if mode == "append" and key and self.exists(name):
             # Appending is made idempotent by skipping rows whose key is already stored.
             stored = self.spark.read.parquet(self.path(name)).select(*key)
@@ -179,7 +185,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(staged)
         self._log(name, run_id, "staged", mode, partition_by, staged, ",".join(key))
-        self._publish(name, run_id, staged, mode, partition_by, key)
+        self._publish(name, run_id, staged, mode, partition_by, key, df.schema)
         return staged
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -200,6 +206,10 @@ class TableStore:
         """
         return self._write(name, df, "append", partition_by, key)
 
+    def ensure(self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty table with ``schema`` if it does not exist yet."""
+        self.seed(name, self.spark.createDataFrame([], schema), partition_by)
+
     def write_audit(self, name: str, df: DataFrame) -> str:
         """Overwrite an audit table (quarantine, rejects) directly.
 

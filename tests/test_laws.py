@@ -168,3 +168,31 @@ def test_month_reload_keeps_untouched_partition_files(spark, store):
     for part, files in before.items():
         if part != "bulan=2025-12-01":
             assert after[part] == files, part
+
+
+def test_empty_revenue_batch_is_a_no_op_and_calendar_table_is_created(spark, store):
+    folder = data_dir("odd")
+    revenue.revenue_store(spark, folder, store.root)
+    before = snapshot(store.read(revenue.TABLE))
+    empty = spark.createDataFrame([], "tanggal date, kota string, total_pendapatan bigint")
+    assert revenue.reload_months(store, empty) == {"inserted": 0, "removed": 0}
+    assert snapshot(store.read(revenue.TABLE)) == before
+    fresh = TableStore(spark, store.root + "-calendar")
+    staged = f"{fresh.root}/_incoming/cal.csv"
+    calendar.calendar_build(spark, folder, "2026-01-01", "2026-01-31", stage_path=staged)
+    assert calendar.load_calendar(fresh, staged)["inserted"] == 31
+    ids = sorted(r.id for r in fresh.read("hari_libur").collect())
+    assert ids == list(range(1, 32))
+
+
+def test_loads_with_nothing_to_load_change_nothing(spark, store):
+    from kedai.plans import weather as weather_plans
+
+    folder = data_dir("odd")
+    weather_plans.hourly_store(spark, folder, store.root)
+    before = snapshot(store.read("cuaca_historis"))
+    no_payloads = read_table(spark, folder, "prakiraan_cuaca").limit(0)
+    assert forecast.ingest_into_store(store, no_payloads)["inserted"] == 0
+    no_files = read_table(spark, folder, "cuaca_berkas").limit(0)
+    assert weather_plans.load_weather_files(store, no_files) == {"loaded": 0, "quarantined": 0}
+    assert snapshot(store.read("cuaca_historis")) == before
