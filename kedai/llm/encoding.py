@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: it, so the pieces between such cuts can be encoded one by one.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 #: How a byte-level tokenizer splits text into the words that it encodes one by one.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a long text that are split into words at a time.
@@ -25,7 +25,7 @@ _STRETCH = 1 << 20
 def stretches(text: str) -> Iterator[str]:
     """The text in parts of about a million characters, each starting where the tokenizer always cuts."""
     at = 0
-    while len(text) - at > _STRETCH and (cut := _CUT.search(text, at + _STRETCH)):
+    while len(text) - at > _STRETCH and (cut := CUT.search(text, at + _STRETCH)):
         yield text[at:cut.start()]
         at = cut.start()
     yield text[at:] if at else text

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kedai.llm.counting import summed_counts
 from kedai.llm.encoding import Output, rows, stretches
 from kedai.session import ship_package
 
@@ -88,20 +88,11 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         totals: dict[str, np.ndarray] = {}
         for lang, text in rows(batches):
             totals[lang] = totals.get(lang, 0) + ngram_counts(text)
-        for lang, total in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([total.tobytes()])], ["lang", "counts"])
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for _, counts in rows(batches):
-            total += np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()])], ["lang", "counts"])
-
-    schema = "lang string, counts binary"
-    found = (docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(count, schema)
-             .groupBy("lang").applyInArrow(add, schema).orderBy("lang").collect())
-    return LanguageModel([r["lang"] for r in found],
-                         np.array([np.frombuffer(r["counts"], np.int64) for r in found]).reshape(len(found), BUCKETS))
+        return totals
+
+    found = summed_counts(docs.where("lang is not null and text is not null").select("lang", "text"), count, BUCKETS)
+    names = sorted(found)
+    return LanguageModel(names, np.array([found[name] for name in names]).reshape(len(names), BUCKETS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
