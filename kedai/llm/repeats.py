@@ -29,12 +29,11 @@ def repeat_filter(df: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterator[n
         for batch in batches:
             for own in slots_of(batch):
                 seen[own] = np.minimum(seen[own], 1) + 1
-        once, twice = np.packbits(seen > 0), np.packbits(seen > 1)
-        for at in range(0, len(once), _SLICE):
-            part = once[at:at + _SLICE]
+        for at in range(0, slots // 8, _SLICE):
+            part = seen[8 * at:8 * (at + _SLICE)]
             if part.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([at]), pa.array([part.tobytes()]), pa.array([twice[at:at + _SLICE].tobytes()])],
+                    [pa.array([at]), *(pa.array([np.packbits(part > n).tobytes()]) for n in (0, 1))],
                     ["at", "once", "twice"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
