@@ -11,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss or yyyy-MM-ddTHH:mm:ss, nothing around it.
-ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # yyyy-MM-dd, then T or a space, then HH:mm with optional :ss.
-WEATHER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
+WEATHER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z"
 # yyyy-MM-ddTHH:mm, the forecast API's hourly time format.
-FORECAST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
+FORECAST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z"
 # A decimal number with optional sign and '.' as the decimal point.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # A whole number with an optional leading minus.
-WHOLE_PATTERN = r"^-?\d+$"
+WHOLE_PATTERN = r"^-?\d+\z"
 
 
 def _checked_time(text: Column, pattern: str) -> Column:

@@ -34,7 +34,7 @@ def within_hours(ts: Column, hours: tuple[int, int] = AFTERNOON_HOURS) -> Column
 
 def to_decimal6(x: Column) -> Column:
     """A measure taken to 6 decimal places; NaN and infinities become NULL."""
-    return F.when(~F.isnan(x), x).try_cast("decimal(18,6)")
+    return F.when(~F.isnan(x), x).try_cast("decimal(28,6)")
 
 
 def rounded_mean(x: Column) -> Column:

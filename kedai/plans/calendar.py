@@ -176,8 +176,7 @@ def load_calendar(store: TableStore, staged_path: str, table: str = "hari_libur"
     new_rows = insert_missing(existing, valid, ["tanggal"]).cache()
     counts = {"inserted": new_rows.count(), "rejected": rejected.count()}
     counts["present"] = valid.count() - counts["inserted"]
-    if counts["rejected"]:
-        store.write_audit(f"{table}_ditolak", rejected)
+    store.write_audit(f"{table}_ditolak", rejected)
     numbered = assign_ids(new_rows, greatest_id(existing), "tanggal").select(*CALENDAR_TABLE.fieldNames())
     store.append(table, numbered, key=["tanggal"])
     incoming.unpersist()
@@ -188,7 +187,8 @@ def load_calendar(store: TableStore, staged_path: str, table: str = "hari_libur"
 
 def _calendar_store(spark: SparkSession, data_dir: str, store_root: str | None) -> TableStore:
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    store.seed("hari_libur", read_table(spark, data_dir, "hari_libur").select(*CALENDAR_TABLE.fieldNames()))
+    stored = read_table(spark, data_dir, "hari_libur", on_missing="empty", schema=CALENDAR_TABLE)
+    store.seed("hari_libur", stored.select(*CALENDAR_TABLE.fieldNames()))
     return store
 
 

@@ -21,9 +21,9 @@ from kedai.operators.loads import covered_days, replace_covered
 from kedai.operators.weather import daily_weather, explode_hourly, hourly_columns, payload_problem
 from kedai.plans.weather import DAILY_WEATHER_SQL_BODY, hourly_store, with_month
 from kedai.schemas import FORECAST_BODY, FORECAST_DAYS, HOURLY_COLUMNS, WEATHER_CODES
-from kedai.session import scratch_dir
+from kedai.session import materialize, scratch_dir
 from kedai.sources.files import write_csv
-from kedai.sources.store import TableStore
+from kedai.sources.store import TableStore, distinct_values
 from kedai.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,24 +64,23 @@ def range_end_instants(payloads: DataFrame) -> DataFrame:
             .distinct())
 
 
+def newest_forecast(payloads: DataFrame) -> DataFrame:
+    """Per (kota, waktu) the hourly row of the latest fetch (diambil_pada, then payload_id), whole."""
+    rows = payload_rows(payloads).drop("weather_code")
+    return hourly_columns(latest_per_key(rows, ["kota", "waktu"], ["diambil_pada", "payload_id"]))
+
+
 def forecast_ingest(hourly: DataFrame, payloads: DataFrame, inclusive_end: bool = False,
-                    observed: tuple[Observation, Observation] | None = None) -> DataFrame:
+                    newest: DataFrame | None = None) -> DataFrame:
     """The hourly table after loading all payloads at once.
 
-    New rows: per (kota, waktu) the row of the latest fetch (diambil_pada, then payload_id),
-    whole. Old rows are removed when a valid payload of the same outlet covers their time
+    New rows are those of :func:`newest_forecast`, which ``newest`` may hold already. Old rows are removed when a valid payload of the same outlet covers their time
     (``[00:00 of the fetch date, + FORECAST_DAYS days)``; with ``inclusive_end`` the final
     00:00 too). All other old rows stay exactly as stored.
     """
-    rows = payload_rows(payloads)
-    new = latest_per_key(rows.drop("weather_code"), ["kota", "waktu"], ["diambil_pada", "payload_id"])
     instants = range_end_instants(payloads) if inclusive_end else None
     kept = replace_covered(hourly_columns(hourly), "waktu", ["kota"], fetch_ranges(payloads), instants)
-    new = hourly_columns(new)
-    if observed is not None:
-        kept = kept.observe(observed[0], F.count(F.lit(1)).alias("n"))
-        new = new.observe(observed[1], F.count(F.lit(1)).alias("n"))
-    return kept.unionByName(new)
+    return kept.unionByName(newest_forecast(payloads) if newest is None else newest)
 
 
 def _order(ts: str = "diambil_pada", pid: str = "payload_id"):
@@ -136,23 +135,21 @@ def ingest_into_store(store: TableStore, payloads: DataFrame, inclusive_end: boo
     spark = store.spark
     rejected = rejected_payloads(payloads)
     store.write_audit(f"{table}_prakiraan_ditolak", rejected)
-    days = fetch_ranges(payloads).select("_day")
-    new_days = payload_rows(payloads).select(F.to_date("waktu").alias("_day"))
-    touched = days.union(new_days)
+    newest = materialize(newest_forecast(payloads), "newest-forecast")
+    # An hour without a readable time is stored too, in the partition of the null month.
+    touched = fetch_ranges(payloads).select("_day").union(newest.select(F.to_date("waktu")))
     if inclusive_end:
         touched = touched.union(range_end_instants(payloads).select(F.to_date("_at").alias("_day")))
-    months = (touched.where(F.col("_day").isNotNull())
-              .select(F.trunc("_day", "month").alias("bulan")).distinct())
-    if months.isEmpty():
+    months = distinct_values(touched.select(F.trunc("_day", "month")))
+    if not months:
         counts = {"removed": 0, "inserted": 0, "payloads_rejected": rejected.count()}
         store.report(table, counts)
         return counts
-    seen, kept, inserted = Observation("in_scope"), Observation("kept"), Observation("inserted")
-    in_scope = (store.read_partitions(table, "bulan", months).drop("bulan")
-                .observe(seen, F.count(F.lit(1)).alias("n")))
-    result = with_month(forecast_ingest(in_scope, payloads, inclusive_end, observed=(kept, inserted)))
-    store.replace_partitions(table, result, ["bulan"])
-    counts = {"removed": seen.get["n"] - kept.get["n"], "inserted": inserted.get["n"],
+    in_scope = store.read_partitions(table, "bulan", months).drop("bulan")
+    before, inserted = in_scope.count(), newest.count()
+    staged = store.replace_partitions(table, with_month(forecast_ingest(in_scope, payloads, inclusive_end, newest)),
+                                      ["bulan"], months)
+    counts = {"removed": before + inserted - store.staged_rows(table, staged), "inserted": inserted,
               "payloads_rejected": spark.read.parquet(store.path(f"{table}_prakiraan_ditolak")).count()}
     store.report(table, counts)
     return counts
@@ -184,11 +181,10 @@ def forecast_load_replay(spark: SparkSession, data_dir: str, store_root: str | N
         t = F.lit(at).cast("timestamp_ntz")
         payloads = payloads.where((F.col("diambil_pada") > t) | ((F.col("diambil_pada") == t)
                                                                 & (F.col("payload_id") > int(pid))))
-    months = (fetch_ranges(payloads).select("_day")
-              .union(payload_rows(payloads).select(F.to_date("waktu").alias("_day")))
-              .where(F.col("_day").isNotNull()).select(F.trunc("_day", "month").alias("bulan")).distinct())
+    months = distinct_values(fetch_ranges(payloads).select("_day").union(payload_rows(payloads).select(F.to_date("waktu")))
+                             .select(F.trunc("_day", "month")))
     in_scope = store.read_partitions("cuaca_historis", "bulan", months).select(*HOURLY_COLUMNS)
-    store.replace_partitions("cuaca_historis", with_month(forecast_replay(in_scope, payloads)), ["bulan"])
+    store.replace_partitions("cuaca_historis", with_month(forecast_replay(in_scope, payloads)), ["bulan"], months)
     last = valid_payloads(payloads).select(F.max(_order()).alias("x")).first()["x"]
     if last is not None:
         store.mark("replay_cuaca_historis", f"{last['t'].isoformat(sep=' ')}|{last['p']}")
@@ -235,6 +231,31 @@ def weather_snapshot_upsert(spark: SparkSession, data_dir: str, export_path: str
     return result
 
 
+def forecast_errors(forecast: DataFrame, history: DataFrame) -> DataFrame:
+    """Per lead day, forecast hours (from :func:`payload_rows`) against the values measured for the same outlet-hour.
+
+    A value counts as measured when it was loaded after its hour; the latest such load holds, nulls included.
+    """
+    measured = latest_per_key(
+        history.where(F.col("dimuat_pada") > F.col("waktu")).select("kota", "waktu", "suhu", "curah_hujan", "dimuat_pada", "muat_id"),
+        ["kota", "waktu"], ["dimuat_pada", "muat_id"]).select(
+        "kota", "waktu", F.col("suhu").alias("_suhu"), F.col("curah_hujan").alias("_curah_hujan"))
+    ahead = forecast.where(F.col("waktu") > F.col("diambil_pada")).select(
+        "kota", "waktu", "suhu", "curah_hujan", F.datediff(F.to_date("waktu"), F.to_date("diambil_pada")).alias("lead"))
+    aggregates = []
+    for column, name in (("suhu", "suhu"), ("curah_hujan", "hujan")):
+        error = F.nanvl(F.col(column) - F.col(f"_{column}"), F.lit(None).cast("double"))
+        aggregates += [F.count(error).alias(f"n_{name}"), F.avg(F.abs(error)).alias(f"mae_{name}"),
+                       F.avg(error).alias(f"bias_{name}")]
+    return ahead.join(measured, ["kota", "waktu"]).groupBy("lead").agg(*aggregates)
+
+
+def forecast_accuracy_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecast temperature and rain were from what was measured later, by days ahead."""
+    return forecast_errors(payload_rows(read_table(spark, data_dir, "prakiraan_cuaca")),
+                           read_table(spark, data_dir, "riwayat_muat_cuaca"))
+
+
 # -- raw response bodies -------------------------------------------------------------
 
 def parse_bodies(bodies: DataFrame) -> DataFrame:
@@ -248,7 +269,7 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     is_object = F.json_object_keys(F.col("body")).isNotNull()
     parsed = bodies.withColumn("_doc", F.when(is_object, doc))
     hourly = F.col("_doc.hourly")
-    codes = F.transform(hourly.getField("weather_code"), lambda x: F.when(x == F.floor(x), x.cast("int")))
+    codes = F.transform(hourly.getField("weather_code"), lambda x: F.when(x == F.floor(x), x.try_cast("int")))
     typed = F.when(hourly.isNotNull(), hourly.withField("weather_code", codes))
     return (parsed.withColumn("hourly", typed)
             .withColumn("alasan", F.when(~is_object, F.lit("json_tidak_valid"))

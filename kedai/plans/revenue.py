@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.calendar import day_name
 from kedai.functions.weather import whole_mean
+from kedai.operators.loads import replace_months
 from kedai.plans.sales import SALES_BASE_SQL, SalesModel
-from kedai.session import scratch_dir
-from kedai.sources.store import TableStore
+from kedai.session import materialize, scratch_dir
+from kedai.sources.store import TableStore, distinct_values
 from kedai.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,6 @@ def require_dates(rows: DataFrame, col: str = "tanggal") -> None:
         raise ValueError(f"refusing to load: rows with a null {col}")
 
 
-def month_reload(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Replace every (kota, month) that ``new`` covers; other old rows stay, copies included."""
-    covered = new.select("kota", F.trunc("tanggal", "month").alias("bulan")).distinct()
-    kept = with_month(old.select(*COLUMNS)).join(covered, ["kota", "bulan"], "left_anti").drop("bulan")
-    return kept.unionByName(new.select(*COLUMNS))
-
-
 def revenue_store(spark: SparkSession, data_dir: str, store_root: str | None) -> TableStore:
     store = TableStore(spark, store_root or scratch_dir(spark, "store"))
     store.seed(TABLE, with_month(read_table(spark, data_dir, TABLE, list(COLUMNS))), partition_by=["bulan"])
@@ -54,21 +48,17 @@ def reload_months(store: TableStore, new: DataFrame) -> dict[str, int]:
     staged, and published with a dynamic partition overwrite. Row counts are observed
     during that single write.
     """
+    new = materialize(new.select(*COLUMNS), "daily-revenue")  # a row per outlet and day, used several times below
     require_dates(new)
-    if new.isEmpty():
+    months = distinct_values(new.select(F.trunc("tanggal", "month")))
+    if not months:
         counts = {"inserted": 0, "removed": 0}
         store.report(TABLE, counts)
         return counts
-    touched = new.select(F.trunc("tanggal", "month").alias("bulan")).distinct()
-    old_touched = store.read_partitions(TABLE, "bulan", touched).drop("bulan")
-    seen_old, seen_new, seen_kept = Observation("old"), Observation("new"), Observation("kept")
-    covered = new.select("kota", F.trunc("tanggal", "month").alias("bulan")).distinct()
-    kept = (with_month(old_touched.observe(seen_old, F.count(F.lit(1)).alias("n")))
-            .join(covered, ["kota", "bulan"], "left_anti").drop("bulan")
-            .observe(seen_kept, F.count(F.lit(1)).alias("n")))
-    inserted = new.select(*COLUMNS).observe(seen_new, F.count(F.lit(1)).alias("n"))
-    store.replace_partitions(TABLE, with_month(kept.unionByName(inserted)), ["bulan"])
-    counts = {"inserted": seen_new.get["n"], "removed": seen_old.get["n"] - seen_kept.get["n"]}
+    old = store.read_partitions(TABLE, "bulan", months).drop("bulan")
+    before, inserted = old.count(), new.count()
+    staged = store.replace_partitions(TABLE, with_month(replace_months(old, new, "tanggal", ["kota"])), ["bulan"], months)
+    counts = {"inserted": inserted, "removed": before + inserted - store.staged_rows(TABLE, staged)}
     store.report(TABLE, counts)
     return counts
 
@@ -136,10 +126,10 @@ def revenue_reload_replay(spark: SparkSession, data_dir: str, store_root: str |
         at, export_id = marker.split("|")
         after = (at, int(export_id))
     model = SalesModel.read(spark, data_dir)
-    months = model.daily_per_export().select("bulan").distinct()
+    months = distinct_values(model.daily_per_export().select("bulan"))
     in_scope = store.read_partitions(TABLE, "bulan", months).drop("bulan")
     table, last = export_replay(in_scope, model, after)
-    store.replace_partitions(TABLE, with_month(table), ["bulan"])
+    store.replace_partitions(TABLE, with_month(table), ["bulan"], months)
     row = last.first()["x"]
     if row is not None:
         store.mark("replay_pendapatan_harian", f"{row['diekspor_pada'].isoformat(sep=' ')}|{row['export_id']}")

@@ -13,7 +13,7 @@ from kedai.operators.loads import upsert
 from kedai.operators.weather import daily_weather, hourly_columns
 from kedai.schemas import AFTERNOON_HOURS, HOURLY_COLUMNS, UNKNOWN_WEATHER, WEATHER_CODES
 from kedai.session import scratch_dir
-from kedai.sources.store import TableStore
+from kedai.sources.store import TableStore, distinct_values
 from kedai.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -91,14 +91,13 @@ def load_weather_files(store: TableStore, berkas: DataFrame, table: str = "cuaca
     tally = Observation("files")
     typed = typed.observe(tally, F.count_if(F.col("waktu").isNotNull()).alias("loaded"),
                           F.count_if(F.col("waktu").isNull()).alias("quarantined"))
-    months = (typed.where(F.col("waktu").isNotNull())
-              .select(F.trunc(F.to_date("waktu"), "month").alias("bulan")).distinct())
-    if months.isEmpty():
+    months = distinct_values(typed.where(F.col("waktu").isNotNull()).select(F.trunc(F.to_date("waktu"), "month")))
+    if not months:
         counts = {"loaded": 0, "quarantined": quarantined.count()}
         store.report(table, counts)
         return counts
     in_scope = store.read_partitions(table, "bulan", months).drop("bulan")
-    store.replace_partitions(table, with_month(merge_weather_files(in_scope, typed)), ["bulan"])
+    store.replace_partitions(table, with_month(merge_weather_files(in_scope, typed)), ["bulan"], months)
     counts = tally.get
     store.report(table, counts)
     return counts
@@ -121,11 +120,10 @@ def weather_file_append(spark: SparkSession, data_dir: str, store_root: str | No
     typed = with_month(hourly_columns(type_weather_files(read_table(spark, data_dir, "cuaca_berkas"))))
     # The touched months are rewritten as their current rows plus the new ones, so publishing
     # the staged months again after a stop cannot add the rows twice.
-    appended = Observation("appended")
-    current = store.read_partitions("cuaca_historis", "bulan", typed.select("bulan"))
-    rows = current.unionByName(typed.observe(appended, F.count(F.lit(1)).alias("n")))
-    store.replace_partitions("cuaca_historis", rows, ["bulan"])
-    store.report("cuaca_historis", {"appended": appended.get["n"]})
+    current = store.read_partitions("cuaca_historis", "bulan", distinct_values(typed.select("bulan")))
+    before = current.count()
+    staged = store.replace_partitions("cuaca_historis", current.unionByName(typed), ["bulan"])
+    store.report("cuaca_historis", {"appended": store.staged_rows("cuaca_historis", staged) - before})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 
@@ -133,13 +131,11 @@ def weather_file_append(spark: SparkSession, data_dir: str, store_root: str | No
 
 def weather_hourly_dedup(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Rewrite the hourly table without exact duplicate rows; conflicting versions all stay."""
-    store = TableStore(spark, store_root or scratch_dir(spark, "store"))
-    hourly = read_table(spark, data_dir, "cuaca_historis").select(*HOURLY_COLUMNS)
-    before = Observation("before")
-    staged = store.overwrite("cuaca_historis",
-                             with_month(distinct_rows(hourly.observe(before, F.count(F.lit(1)).alias("n")))),
-                             partition_by=["bulan"])
-    store.report("cuaca_historis", {"removed": before.get["n"] - spark.read.parquet(staged).count()})
+    store = hourly_store(spark, data_dir, store_root)
+    hourly = store.read("cuaca_historis").select(*HOURLY_COLUMNS)
+    before = hourly.count()
+    staged = store.overwrite("cuaca_historis", with_month(distinct_rows(hourly)), partition_by=["bulan"])
+    store.report("cuaca_historis", {"removed": before - store.staged_rows("cuaca_historis", staged)})
     return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
 
 

@@ -60,7 +60,7 @@ def read_forecast_files(spark: SparkSession, path: str | Sequence[str]) -> DataF
     rejected downstream like any invalid payload.
     """
     df = spark.read.schema(FORECAST_BODY).option("multiLine", True).json(path if isinstance(path, str) else list(path))
-    codes = F.transform(F.col("hourly.weather_code"), lambda x: F.when(x == F.floor(x), x.cast("int")))
+    codes = F.transform(F.col("hourly.weather_code"), lambda x: F.when(x == F.floor(x), x.try_cast("int")))
     return df.select(F.col("_metadata.file_path").alias("berkas"),
                      F.when(F.col("hourly").isNotNull(), F.col("hourly").withField("weather_code", codes))
                      .alias("hourly"))

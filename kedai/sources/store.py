@@ -45,6 +45,11 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def distinct_values(df: DataFrame) -> list:
+    """The distinct values of a one-column frame of partition keys (calendar months, a small bounded set)."""
+    return [r[0] for r in df.distinct().collect()]
+
+
 class TableStore:
     """Parquet tables under ``root``, rewritten through staging with a progress log."""
 
@@ -66,26 +71,43 @@ class TableStore:
         if name in self._existing:
             return True
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self._table(name)
         except AnalysisException:
             return False
         self._existing.add(name)
         return True
 
+    def _schema(self, name: str) -> T.StructType | None:
+        """The columns the table was last written with; an empty table has no file to tell them."""
+        notes = [e["note"] for e in self.log_entries(name) if e["event"] == "schema"]
+        return T.StructType.fromJson(json.loads(notes[-1])) if notes else None
+
+    def _keep_schema(self, name: str, df: DataFrame) -> None:
+        known = self._schema(name)
+        if known is None or known.simpleString() != df.schema.simpleString():
+            self._log(name, uuid.uuid4().hex, "schema", note=df.schema.json())
+
+    def _table(self, name: str, location: str | None = None) -> DataFrame:
+        schema = self._schema(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(location or self.path(name))
+
+    def staged_rows(self, name: str, staged: str) -> int:
+        """How many rows a staged copy of the table holds."""
+        return self._table(name, staged).count()
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table, finishing an interrupted publish first."""
         self.recover(name)
         if schema is not None and not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(name))
+        return self._table(name)
 
-    def read_partitions(self, name: str, column: str, values: DataFrame) -> DataFrame:
-        """Rows of the partitions whose ``column`` value appears in ``values`` (one column).
+    def read_partitions(self, name: str, column: str, wanted: Sequence) -> DataFrame:
+        """Rows of the partitions whose ``column`` value is in ``wanted``, None included.
 
-        The distinct values (calendar months, a small bounded set) are collected so the
-        filter is a literal list that prunes partitions at planning time.
+        The filter is a literal list, so it prunes partitions at planning time.
         """
-        wanted = [r[0] for r in values.distinct().collect()]
         cond = F.col(column).isin([v for v in wanted if v is not None])
         if None in wanted:
             cond = cond | F.col(column).isNull()
@@ -149,17 +171,13 @@ class TableStore:
                 self._publish(name, run_id, e["location"], e["mode"], parts, key)
 
     def _publish(self, name: str, run_id: str, staged: str, mode: str, partition_by: Sequence[str],
-                 key: Sequence[str] = (), schema: T.StructType | None = None) -> None:
-        try:
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            rows = reader.parquet(staged)
-        except AnalysisException:
-            # An empty staged write leaves no data files; there is nothing to publish.
-            self._log(name, run_id, "published", mode, partition_by, staged, ",".join(key))
-            return
+                 key: Sequence[str] = ()) -> None:
+        """Copy the staged rows onto the table. ``key`` names the key of appended rows; for a partition overwrite it
+        holds the partitions that are to be left empty."""
+        rows = self._table(name, staged)
         if mode == "append" and key and self.exists(name):
             # Appending is made idempotent by skipping rows whose key is already stored.
-            stored = self.spark.read.parquet(self.path(name)).select(*key)
+            stored = self._table(name).select(*key)
             rows = rows.join(stored, list(key), "left_anti").select(*rows.columns)
         writer = rows.write
         if mode == "partitions":
@@ -171,12 +189,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(self.path(name))
+        if mode == "partitions":
+            # An overwrite by partition leaves those alone that have no new rows, so they are emptied one by one.
+            for folder in key:
+                rows.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
         self._existing.add(name)
         self._log(name, run_id, "published", mode, partition_by, staged, ",".join(key))
 
     def _write(self, name: str, df: DataFrame, mode: str, partition_by: Sequence[str],
-               key: Sequence[str] = ()) -> str:
+               key: Sequence[str] = (), touched: Sequence = ()) -> str:
         self.recover(name)
+        self._keep_schema(name, df)
         run_id = uuid.uuid4().hex
         staged = f"{self.root}/_staging/{name}/{run_id}"
         writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("error")
@@ -184,19 +207,22 @@ class TableStore:
             # Staged files are laid out per partition, so publishing them copies file for file.
             writer = writer.partitionBy(*partition_by)
         writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(staged)
+        if mode == "partitions" and touched:
+            filled = {r[0] for r in self._table(name, staged).select(*partition_by).distinct().collect()}
+            key = [f"{partition_by[0]}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched if v not in filled]
         self._log(name, run_id, "staged", mode, partition_by, staged, ",".join(key))
-        self._publish(name, run_id, staged, mode, partition_by, key, df.schema)
+        self._publish(name, run_id, staged, mode, partition_by, key)
         return staged
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Replace the whole table with ``df``."""
         return self._write(name, df, "overwrite", partition_by)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        """Replace only the partitions present in ``df``; other partitions keep their files."""
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], touched: Sequence = ()) -> str:
+        """Replace the partitions present in ``df`` and empty the other ``touched`` ones; the rest keep their files."""
         if not self.exists(name):
             return self._write(name, df, "overwrite", partition_by)
-        return self._write(name, df, "partitions", partition_by)
+        return self._write(name, df, "partitions", partition_by, touched=touched)
 
     def append(self, name: str, df: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> str:
         """Add ``df``'s rows to the table, creating it if absent.
@@ -232,6 +258,7 @@ class TableStore:
         unfinished = [run for run, event in events if event == "seeding" and (run, "published") not in events]
         if self.exists(name) and not unfinished:
             return
+        self._keep_schema(name, df)
         run_id = unfinished[0] if unfinished else uuid.uuid4().hex
         if not unfinished:
             self._log(name, run_id, "seeding", "overwrite", partition_by, self.path(name))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.sources.store import TableStore
+from kedai.sources.store import TableStore, distinct_values
 from kedai.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over a landed table (a Parquet file or a folder of Parquet files)."""
     path = table_path(data_dir, name)
     static = spark.read.parquet(path)
@@ -41,15 +41,9 @@ def merge_months(store: TableStore, table: str, batch: DataFrame, month_col: str
 
     ``extra_months`` adds months a batch affects without having rows in them.
     """
-    months = batch.select(month_col).where(F.col(month_col).isNotNull())
+    months = batch.select(month_col)
     if extra_months is not None:
         months = months.union(extra_months)
-    current = store.read_partitions(table, month_col, months)
-    store.replace_partitions(table, merge(current, batch), [month_col])
-
-
-def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row greatest by ``order``."""
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_b")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in rest])
+    touched = distinct_values(months)
+    current = store.read_partitions(table, month_col, touched)
+    store.replace_partitions(table, merge(current, batch), [month_col], touched)

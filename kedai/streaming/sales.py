@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.plans.sales import clean_lines, export_daily_revenue, export_versions
-from kedai.session import scratch_dir
-from kedai.sources.store import TableStore
+from kedai.session import materialize, scratch_dir
+from kedai.sources.store import TableStore, distinct_values
 from kedai.sources.tables import read_table
 from kedai.streaming.common import merge_months, run_to_completion, stream_table
 
@@ -39,9 +39,7 @@ def sales_stream_daily_revenue(spark: SparkSession, data_dir: str, store_root: s
     * moves each touched export's month forward (an export's month is the latest month of
       its lines, so it only ever grows) in the small export-month table;
     * recomputes the daily revenue of the months whose exports changed (an export's old
-      and new month) and replaces just those partitions. Only if such a month ends up with
-      no revenue at all is the whole table recomputed, since a partition cannot be emptied
-      by a partition overwrite.
+      and new month) and replaces just those partitions.
     """
     store = TableStore(spark, store_root or scratch_dir(spark, "stream-sales"))
     exports = read_table(spark, data_dir, "ekspor_penjualan")
@@ -67,24 +65,18 @@ def sales_stream_daily_revenue(spark: SparkSession, data_dir: str, store_root: s
             old = store.read(EXPORT_MONTHS)
         else:
             old = spark.createDataFrame([], "export_id bigint, bulan date")
-        joined = old.join(touched, "export_id", "full").cache()
-        store.overwrite(EXPORT_MONTHS, joined.select("export_id", F.greatest("bulan", "baru").alias("bulan")))
-        affected = (joined.where(F.col("baru").isNotNull())
-                    .select(F.explode(F.array("bulan", F.greatest("bulan", "baru"))).alias("bulan"))
-                    .where(F.col("bulan").isNotNull()).distinct())
-        months = [r[0] for r in affected.collect()]
-
-        export_months = store.read(EXPORT_MONTHS).where(F.col("bulan").isin(months))
-        partials = store.read_partitions(PARTIALS, "bulan", affected).drop("bulan")
-        fresh = revenue_for_months(partials, export_months, exports).cache()
-        produced = {r[0] for r in fresh.select("bulan").distinct().collect()}
-        if store.exists(OUTPUT) and produced != set(months):
-            everything = revenue_for_months(store.read(PARTIALS).drop("bulan"), store.read(EXPORT_MONTHS), exports)
-            store.overwrite(OUTPUT, everything, partition_by=["bulan"])
-        else:
-            store.replace_partitions(OUTPUT, fresh, ["bulan"])
-        for df in (updates, joined, fresh):
-            df.unpersist()
+        joined = materialize(old.join(touched, "export_id", "full").select(
+            "export_id", "bulan", F.greatest("bulan", "baru").alias("kini"), F.col("baru").isNotNull().alias("berubah")),
+            "export-months")
+        months = distinct_values(joined.where("berubah").select(F.explode(F.array("bulan", "kini")).alias("bulan"))
+                                 .where(F.col("bulan").isNotNull()))
+        current = joined.select("export_id", F.col("kini").alias("bulan"))
+        partials = store.read_partitions(PARTIALS, "bulan", months).drop("bulan")
+        fresh = revenue_for_months(partials, current.where(F.col("bulan").isin(months)), exports)
+        store.replace_partitions(OUTPUT, fresh, ["bulan"], months)
+        # Saved last: a batch that is repeated after a stop must still see the month an export comes from.
+        store.overwrite(EXPORT_MONTHS, current)
+        updates.unpersist()
 
     run_to_completion(sums, handle, f"{store.root}/_checkpoints/sales", output_mode="update")
     return store.read(OUTPUT).select("kota", "tanggal", "total_pendapatan")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kedai.operators.dedup import latest_per_key
 from kedai.operators.weather import daily_weather
 from kedai.plans.forecast import fetch_ranges, payload_rows, rejected_payloads
 from kedai.plans.weather import DAILY_WEATHER_COLUMNS, type_weather_files
@@ -12,7 +13,7 @@ from kedai.schemas import HOURLY_COLUMNS
 from kedai.session import scratch_dir
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
-from kedai.streaming.common import latest_by, merge_months, run_to_completion, stream_table, with_month
+from kedai.streaming.common import merge_months, run_to_completion, stream_table, with_month
 
 TABLE = "cuaca_historis"
 
@@ -34,7 +35,7 @@ def merge_forecast_batch(current: DataFrame, rows: DataFrame, covered: DataFrame
     loaded = current.where(F.col("_t").isNotNull())
     kept = (original.withColumn("_day", F.to_date("waktu"))
             .join(covered, ["kota", "_day"], "left_anti").drop("_day"))
-    newest = latest_by(loaded.unionByName(rows), ["kota", "waktu"], ["_t", "_o"])
+    newest = latest_per_key(loaded.unionByName(rows), ["kota", "waktu"], ["_t", "_o"])
     return kept.unionByName(newest.select(*kept.columns))
 
 
@@ -66,7 +67,7 @@ def merge_file_batch(current: DataFrame, rows: DataFrame) -> DataFrame:
     and every pre-stream row with a loaded key goes."""
     original = current.where(F.col("_t").isNull())
     loaded = current.where(F.col("_t").isNotNull())
-    newest = latest_by(loaded.unionByName(rows), ["kota", "waktu"], ["_t", "_o"])
+    newest = latest_per_key(loaded.unionByName(rows), ["kota", "waktu"], ["_t", "_o"])
     keys = newest.select(F.col("kota").alias("_k"), F.col("waktu").alias("_w"))
     kept = original.join(keys, original["kota"].eqNullSafe(keys["_k"]) & (original["waktu"] == keys["_w"]),
                          "left_anti")
