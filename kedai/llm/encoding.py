@@ -70,8 +70,8 @@ class TokenEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            if any(map(piece.__contains__, self.special)):
-                ids = self._ids(piece)
+            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
+                ids = self._word(piece)
             else:
                 words = self.words(piece)
                 ids = b"".join(map(self.__getitem__, words)) if len(words) > 1 else self._word(piece)
@@ -93,7 +93,7 @@ class TokenEncoder(dict):
         """The ids of a text; none for null or empty text."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(map(text.__contains__, self.special)):
             return self._ids(text)
         return b"".join([b"".join(map(self.__getitem__, _PIECE.findall(part))) for part in stretches(text)])
 
