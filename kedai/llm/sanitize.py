@@ -78,7 +78,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, suppor
     together = materialize(pairs.join(beside.select("value", "term", "doc_id").distinct(), ["value", "term"])
                            .groupBy("value", "term").agg(F.count("*").alias("both")), "terms-beside-values")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
-    terms = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("having"))
+    terms = words.groupBy("term").agg(F.count("*").alias("having"))
     values = found.select("doc_id", F.explode("spans.value").alias("value")).distinct().groupBy("value").agg(
         F.count("*").alias("with_value"))
     rows = F.broadcast(docs.agg(F.count("*").alias("rows")))
