@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from kedai.session import ship_package
 
 #: Items of one index. A larger benchmark is searched in as many turns as it needs.
 INDEX_ITEMS = 20_000
-_BLOCK = 64
+_BLOCK = 8
 _WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -57,22 +58,27 @@ class ItemIndex:
         for word, found in postings.items():
             for n, weight in found:
                 own[n] += weight * rarity[word]
-        self.postings, self.blocks, most = [], [], []
+        self.postings, self.blocks = [], []
         for word in range(len(self.words)):
             at = np.array([n for n, _ in postings[word]])
             weight = np.array([w for _, w in postings[word]]) * rarity[word] / own[at]
             blocks = np.unique(at // _BLOCK)
             self.postings.append((at, weight))
             self.blocks.append((blocks, np.maximum.reduceat(weight, np.searchsorted(at // _BLOCK, blocks))))
-            most.append(weight.max())
-        # Words that together stay below half the threshold are left out when passages are looked over; the others
-        # must then make up the rest. The last entry stands for words that no item has.
-        most = np.array([*most, 0.0])
-        order = np.argsort(most, kind="stable")
-        light = order[np.cumsum(most[order]) < threshold / 2]
-        self.rest = threshold - most[light].sum()
-        self.most = most
-        self.most[light] = 0
+        # The most frequent words weigh little. As long as they stay below half the threshold in every item, passages
+        # are looked over without them, and the other words must make up the rest.
+        self.rest, light, common = threshold, np.zeros(len(texts)), set()
+        for word in sorted(range(len(self.words)), key=lambda w: -len(self.postings[w][0])):
+            light[self.postings[word][0]] += self.postings[word][1]
+            if light.max() >= threshold / 2:
+                break
+            common.add(word)
+            self.rest = threshold - light.max()
+        none = (np.zeros(0, np.int64), np.zeros(0))
+        rare = [none if w in common else self.blocks[w] for w in range(len(self.words))] + [none]
+        self.sizes = np.array([len(blocks) for blocks, _ in rare])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat_blocks, self.flat_most = (np.concatenate([r[i] for r in rare]) for i in (0, 1))
         self.question = [_ngrams([self.words[w] for w in q]) for _, q, _ in texts]
         self.answer = [_ngrams([self.words[w] for w in a]) for _, _, a in texts]
 
@@ -91,17 +97,29 @@ class ItemIndex:
         scores = np.bincount(at[open_], weight[open_])
         return [(int(n), float(scores[n])) for n in np.flatnonzero(scores >= self.threshold)]
 
+    def passages(self, words: np.ndarray) -> list[int]:
+        """The passages of a text in which some block of items may reach the threshold."""
+        at = np.flatnonzero(self.sizes[words])
+        part, known = at // self.length, words[at]
+        later = part > 0
+        pairs = np.unique(np.concatenate([part, part[later] - 1]) * len(self.sizes) + np.concatenate([known, known[later]]))
+        part, known = np.divmod(pairs, len(self.sizes))
+        sizes = self.sizes[known]
+        entry = np.repeat(self.starts[known] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        blocks = len(self.items) // _BLOCK + 1
+        bounds = np.bincount(np.repeat(part, sizes) * blocks + self.flat_blocks[entry], self.flat_most[entry])
+        return np.unique(np.flatnonzero(bounds >= self.rest - 1e-9) // blocks).tolist()
+
     def search(self, text: str | None, overlap: float) -> list[tuple]:
         """Items in a text: item, score, shares of the question's and answer's word triples, first word, words."""
-        known = self.words.get
-        words = np.array([known(w, -1) for w in split_words(text)], np.int64)
+        own = split_words(text)
+        words = np.fromiter(map(self.words.get, own, repeat(-1)), np.int64, len(own))
         if not len(words):
             return []
         # Passages are twice the longest item and start every such length, so each item lies in one as a whole.
-        sums = np.add.reduceat(self.most[words], np.arange(0, len(words), self.length))
         best: dict[int, tuple] = {}
-        for n in np.flatnonzero(sums + np.append(sums[1:], 0) >= self.rest - 1e-9):
-            start = int(n) * self.length
+        for n in self.passages(words):
+            start = n * self.length
             passage = words[start:start + 2 * self.length]
             hits = self.score(passage)
             if hits:
