@@ -50,8 +50,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of the text's word n-grams; a shorter text is one n-gram, one without words has none."""
+def ngram_hashes(text: str | None, words: int) -> np.ndarray:
+    """Hashes of the text's word n-grams in their order; a shorter text is one n-gram, one without words has none."""
     own = word_hashes(text)
     if not len(own):
         return own
@@ -60,7 +60,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     for i in range(size):
         total = (total ^ own[i:len(own) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    return total
+
+
+def shingles(text: str | None, words: int) -> np.ndarray:
+    """The text's set of word n-grams: sorted distinct hashes."""
+    return np.unique(ngram_hashes(text, words))
 
 
 def _required(n: Column, percent: int) -> Column:
@@ -97,7 +102,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
 
     def slots_of(batch):
         for _, text in rows([batch]):
-            yield (shingles(text, words) & np.uint64(slots - 1)).astype(np.int64)
+            yield (ngram_hashes(text, words) & np.uint64(slots - 1)).astype(np.int64)
 
     repeated = repeat_filter(texts, slots_of, slots)
 
