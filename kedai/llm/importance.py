@@ -18,7 +18,7 @@ from kedai.llm.counting import summed_counts
 from kedai.llm.encoding import Output, rows
 from kedai.llm.near_duplicates import word_hashes
 from kedai.llm.ordering import running_totals
-from kedai.session import ship_package
+from kedai.session import materialize, ship_package
 
 FEATURES = 1 << 17
 #: Labelled documents that the target model learns from at most, chosen by a hash of their ids.
@@ -81,6 +81,7 @@ def resample(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     a weight come last.
     """
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    weights = materialize(weights, "importance")  # dealing rows by ranges reads them twice
     ranked = weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(chance)))
     ranked = running_totals(ranked, [F.desc_nulls_last("priority"), F.asc("doc_id")], F.lit(1))
     rows_ = F.broadcast(ranked.agg(F.count("*").alias("_rows")))
