@@ -171,6 +171,17 @@ def test_importance_sampling_prefers_the_target(spark):
     assert len(rows) == 121 and len(chosen) == 61 and chosen >= set(range(60))
 
 
+@pytest.mark.parametrize("bad", [10, 120])
+def test_sampled_number_follows_the_labels(spark, bad):
+    rng, common, poor = random.Random(3), words(1, 40, "abcde"), words(2, 40, "vwxyz")
+    texts = [" ".join(rng.choices(common if i >= bad else poor, k=80)) for i in range(200)] + [None]
+    docs = frame(spark, texts)
+    labels = docs.where("doc_id % 2 = 0").selectExpr("doc_id", f"doc_id >= {bad} as good")
+    weights = importance.importance_weights(docs, labels.where("good"))
+    rows = importance.resample_by_labels(weights, labels).collect()
+    assert {r["doc_id"] for r in rows if r["selected"]} == set(range(bad, 200))
+
+
 def test_shards_are_contiguous_and_balanced(spark, texts):
     rows = sorted(sharding.balanced_shards(frame(spark, texts), 4).collect(), key=lambda r: r["doc_id"])
     assert [r["shard"] for r in rows] == sorted(r["shard"] for r in rows)
