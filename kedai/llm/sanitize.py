@@ -25,6 +25,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Words that can be terms: letters and digits without what surrounds them, at least two and not only digits.
+WORD = r"(?<![\p{L}\p{M}\p{N}])(?=\p{N}*+\p{L})[\p{L}\p{M}\p{N}]{2,}+"
 #: Characters on either side of a value whose words count as beside it.
 CONTEXT = 60
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -62,6 +64,11 @@ def personal_data(text: Column) -> Column:
     return F.filter(F.concat(*(matches(text, pattern, kind) for kind, pattern in PATTERNS.items())), _valid)
 
 
+def words_of(text: Column) -> Column:
+    """The different words of a text that can be terms, as they are spelled."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+
+
 def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
     """``doc_id`` and ``terms``, the spans beside values in ``found`` whose words disclose them.
 
@@ -69,7 +76,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, suppor
     """
     beside = found.select("doc_id", F.explode("sides").alias("side")).select(
         "doc_id", "side.value", F.xxhash64("side.text").alias("passage"), "side.at",
-        F.explode(matches(F.col("side.text"), r"(?<!\S)\p{L}{3,}+(?!\S)", "term")).alias("word")).select(
+        F.explode(matches(F.col("side.text"), WORD, "term")).alias("word")).select(
         "doc_id", "value", "passage", (F.col("at") + F.col("word.start")).alias("start"),
         (F.col("at") + F.col("word.end")).alias("end"), F.lower("word.value").alias("term"))
     beside = materialize(beside, "words-beside-values")
@@ -77,7 +84,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, suppor
              .where(F.col("passages") >= support))
     together = materialize(pairs.join(beside.select("value", "term", "doc_id").distinct(), ["value", "term"])
                            .groupBy("value", "term").agg(F.count("*").alias("both")), "terms-beside-values")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
+    words = docs.select(F.explode(F.array_distinct(F.transform(words_of(F.col("text")), F.lower))).alias("term"))
     terms = words.groupBy("term").agg(F.count("*").alias("having"))
     values = found.select("doc_id", F.explode("spans.value").alias("value")).distinct().groupBy("value").agg(
         F.count("*").alias("with_value"))

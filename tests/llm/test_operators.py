@@ -223,6 +223,16 @@ def test_personal_data_and_disclosing_terms(spark):
     assert not any(r["terms"] for r in rows[5:])
 
 
+def test_terms_may_touch_punctuation(spark):
+    # Made-up names and addresses.
+    texts = [" ".join(words(i, 40)) for i in range(60)]
+    for i in range(5):
+        texts[i] += f". ({'Zoltan' if i % 2 else 'zoltan,'} Wu; wu77): zw@mail.example.com"
+    rows = sanitize.sanitize(frame(spark, texts)).orderBy("doc_id").collect()
+    for i in range(5):
+        assert [texts[i][t["start"]:t["end"]].lower() for t in rows[i]["terms"]] == ["zoltan", "wu", "wu77"]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = frame(spark, [])
     for job in (packing.pack_documents, exact_dedup.exact_copies, near_duplicates.similar_documents, sanitize.sanitize,
