@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, payment cards and telephone numbers are found by
 enough when the words beside them point to the same person or account: a term that turns up beside one value, and
 hardly anywhere else, discloses it. Over the whole corpus, a term's disclosure is the information it gives about a
 value as a share of the value's own: ``log(p(value | term) / p(value)) / -log(p(value))``. Terms at or above a
-threshold are marked too. In the sanitized text a value, and a term that gives one away entirely, is replaced by its
+threshold are marked too, unless they may stand beside the value by chance. In the sanitized text a value, and a term that gives one away entirely, is replaced by its
 kind; other marked terms are generalised to their first letter.
 """
 
@@ -69,10 +69,11 @@ def words_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, chance: float) -> DataFrame:
     """``doc_id`` and ``terms``, the spans beside values in ``found`` whose words disclose them.
 
-    ``support`` different surroundings of a value must have the term; copies of one passage count once.
+    A term counts if an address spells it, or if it is in more of the value's surroundings than chance would put there:
+    the expected number of such pairs in the whole corpus is at most ``chance``. Copies of one passage count once.
     """
     beside = found.select("doc_id", F.explode("sides").alias("side")).select(
         "doc_id", "side.value", F.xxhash64("side.text").alias("passage"), "side.at",
@@ -80,25 +81,29 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, suppor
         "doc_id", "value", "passage", (F.col("at") + F.col("word.start")).alias("start"),
         (F.col("at") + F.col("word.end")).alias("end"), F.lower("word.value").alias("term"))
     beside = materialize(beside, "words-beside-values")
-    pairs = (beside.select("value", "term", "passage").distinct().groupBy("value", "term").agg(F.count("*").alias("passages"))
-             .where(F.col("passages") >= support))
-    together = materialize(pairs.join(beside.select("value", "term", "doc_id").distinct(), ["value", "term"])
-                           .groupBy("value", "term").agg(F.count("*").alias("both")), "terms-beside-values")
+    together = materialize(beside.groupBy("value", "term").agg(
+        F.count_distinct("passage").alias("passages"), F.count_distinct("doc_id").alias("both")), "terms-beside-values")
     words = docs.select(F.explode(F.array_distinct(F.transform(words_of(F.col("text")), F.lower))).alias("term"))
     terms = words.groupBy("term").agg(F.count("*").alias("having"))
     values = found.select("doc_id", F.explode("spans.value").alias("value")).distinct().groupBy("value").agg(
         F.count("*").alias("with_value"))
     rows = F.broadcast(docs.agg(F.count("*").alias("rows")))
+    pairs = F.broadcast(together.agg(F.count("*").alias("pairs")))
     rate = F.col("with_value") / F.col("rows")
     given = F.least(F.lit(1.0), F.col("both") / F.col("having"))
-    strong = materialize(together.join(terms, "term").join(values, "value").join(rows)
+    # Chernoff's bound for a Poisson number of surroundings that have the term.
+    expected = F.col("with_value") * F.col("having") / F.col("rows")
+    by_chance = F.col("passages") * (1 + F.log(expected / F.col("passages"))) - expected
+    unlikely = (F.col("passages") > expected) & (by_chance + F.log("pairs") <= F.log(F.lit(chance)))
+    spelled = F.array_contains(F.transform(words_of(F.split_part("value", F.lit("@"), F.lit(1))), F.lower), F.col("term"))
+    strong = materialize(together.join(terms, "term").join(values, "value").join(rows).join(pairs)
                          .withColumn("disclosure", F.log(given / rate) / -F.log(rate))
-                         .where(F.col("disclosure") >= threshold).select("value", "term", "disclosure"), "disclosing-terms")
+                         .where((F.col("disclosure") >= threshold) & (unlikely | spelled)).select("value", "term", "disclosure"), "disclosing-terms")
     return (beside.join(strong, ["value", "term"]).groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
 
 
-def sanitize(docs: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
+def sanitize(docs: DataFrame, threshold: float = 0.8, chance: float = 0.05) -> DataFrame:
     """``doc_id``, ``spans`` (personal data: kind, start, end, value) and ``terms`` (start, end, disclosure) of every text.
 
     A null text counts as empty, and a text without personal data has no terms either. Repeated rows each get their
@@ -116,7 +121,7 @@ def sanitize(docs: DataFrame, threshold: float = 0.8, support: int = 3) -> DataF
                      F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT)).alias("text")))
 
     found = materialize(found.select("doc_id", "spans", F.flatten(F.transform("spans", sides)).alias("sides")), "personal-data")
-    terms = disclosing_terms(found, docs, threshold, support)
+    terms = disclosing_terms(found, docs, threshold, chance)
     return found.join(terms, "doc_id", "left").select(
         "doc_id", "spans", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")).alias("terms"))
 

@@ -233,6 +233,16 @@ def test_terms_may_touch_punctuation(spark):
         assert [texts[i][t["start"]:t["end"]].lower() for t in rows[i]["terms"]] == ["zoltan", "wu", "wu77"]
 
 
+def test_terms_beside_rare_values(spark):
+    # Made-up names and addresses.
+    texts = [" ".join(words(i, 40)) for i in range(200)]
+    for i in range(2):
+        texts[i] += " Zoltan zw@mail.example.com"
+    texts[2] += " Yolanda Quix: yolanda.q@mail.example.com"
+    rows = sanitize.sanitize(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [[texts[i][t["start"]:t["end"]] for t in rows[i]["terms"]] for i in range(4)] == [["Zoltan"], ["Zoltan"], ["Yolanda"], []]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = frame(spark, [])
     for job in (packing.pack_documents, exact_dedup.exact_copies, near_duplicates.similar_documents, sanitize.sanitize,
