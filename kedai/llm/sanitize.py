@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, payment cards and telephone numbers are found by
 enough when the words beside them point to the same person or account: a term that turns up beside one value, and
 hardly anywhere else, discloses it. Over the whole corpus, a term's disclosure is the information it gives about a
 value as a share of the value's own: ``log(p(value | term) / p(value)) / -log(p(value))``. Terms at or above a
-threshold are marked too, unless they may stand beside the value by chance. In the sanitized text a value, and a term that gives one away entirely, is replaced by its
+threshold are marked wherever they occur, unless they may stand beside the value by chance. In the sanitized text a value, and a term that gives one away entirely, is replaced by its
 kind; other marked terms are generalised to their first letter.
 """
 
@@ -32,9 +32,10 @@ CONTEXT = 60
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches as an array of kind, start, end (code points, exclusive) and value."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+    regexp = F.lit(pattern) if isinstance(pattern, str) else pattern
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regexp, F.lit(0)).alias("hit"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
     def add(done: Column, pair: Column) -> Column:
@@ -44,7 +45,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span.cast(_SPAN))).alias("found"))
 
     found = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), start, add, lambda done: done["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(F.regexp_like(text, regexp), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _valid(span: Column) -> Column:
@@ -70,16 +71,14 @@ def words_of(text: Column) -> Column:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, chance: float) -> DataFrame:
-    """``doc_id`` and ``terms``, the spans beside values in ``found`` whose words disclose them.
+    """``term`` (in lower case) and ``disclosure`` of the words beside values in ``found`` that disclose them.
 
     A term counts if an address spells it, or if it is in more of the value's surroundings than chance would put there:
     the expected number of such pairs in the whole corpus is at most ``chance``. Copies of one passage count once.
     """
     beside = found.select("doc_id", F.explode("sides").alias("side")).select(
-        "doc_id", "side.value", F.xxhash64("side.text").alias("passage"), "side.at",
-        F.explode(matches(F.col("side.text"), WORD, "term")).alias("word")).select(
-        "doc_id", "value", "passage", (F.col("at") + F.col("word.start")).alias("start"),
-        (F.col("at") + F.col("word.end")).alias("end"), F.lower("word.value").alias("term"))
+        "doc_id", "side.value", F.xxhash64("side.text").alias("passage"),
+        F.explode(F.array_distinct(F.transform(words_of(F.col("side.text")), F.lower))).alias("term"))
     beside = materialize(beside, "words-beside-values")
     together = materialize(beside.groupBy("value", "term").agg(
         F.count_distinct("passage").alias("passages"), F.count_distinct("doc_id").alias("both")), "terms-beside-values")
@@ -96,34 +95,53 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, chance
     by_chance = F.col("passages") * (1 + F.log(expected / F.col("passages"))) - expected
     unlikely = (F.col("passages") > expected) & (by_chance + F.log("pairs") <= F.log(F.lit(chance)))
     spelled = F.array_contains(F.transform(words_of(F.split_part("value", F.lit("@"), F.lit(1))), F.lower), F.col("term"))
-    strong = materialize(together.join(terms, "term").join(values, "value").join(rows).join(pairs)
+    return materialize(together.join(terms, "term").join(values, "value").join(rows).join(pairs)
                          .withColumn("disclosure", F.log(given / rate) / -F.log(rate))
-                         .where((F.col("disclosure") >= threshold) & (unlikely | spelled)).select("value", "term", "disclosure"), "disclosing-terms")
-    return (beside.join(strong, ["value", "term"]).groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
+                         .where((F.col("disclosure") >= threshold) & (unlikely | spelled))
+                       .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "disclosing-terms")
+
+
+def occurrences(texts: DataFrame, strong: DataFrame) -> DataFrame:
+    """``key`` and ``terms``, all places in ``texts`` (``key``, ``text``) of the words in ``strong``."""
+    spelled = texts.select("key", F.explode(words_of(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    own = spelled.join(strong, "term").groupBy("key").agg(F.collect_set(F.struct("word", "disclosure")).alias("own"))
+    letter = r"[\p{L}\p{M}\p{N}]"
+    any_of = F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join("own.word", "|"), F.lit(f")(?!{letter})"))
+    places = F.transform(matches(F.col("text"), any_of, "term"), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"),
+        F.element_at(F.map_from_entries("own"), t["value"]).alias("disclosure")))
+    # Repeated rows have the same key and the same places.
+    return texts.join(own, "key").select("key", places.alias("terms")).groupBy("key").agg(F.first("terms").alias("terms"))
 
 
 def sanitize(docs: DataFrame, threshold: float = 0.8, chance: float = 0.05) -> DataFrame:
     """``doc_id``, ``spans`` (personal data: kind, start, end, value) and ``terms`` (start, end, disclosure) of every text.
 
-    A null text counts as empty, and a text without personal data has no terms either. Repeated rows each get their
+    Terms are marked in all texts, also in those without the value that they disclose, but not within personal data. A
+    null text counts as empty. Repeated rows each get their
     row; other columns are not read, and an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), personal_data(text).alias("spans"))
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
+    found = texts.select("*", personal_data(F.col("text")).alias("spans"))
 
     def sides(span: Column) -> Column:
         first = F.greatest(F.lit(0), span["start"] - CONTEXT)
+        before = F.substring(F.col("text"), first + 1, span["start"] - first)
+        after = F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT))
+        # Words that may be cut off at the far ends are left out.
         return F.array(
-            F.struct(span["value"].alias("value"), first.alias("at"),
-                     F.substring(F.col("text"), first + 1, span["start"] - first).alias("text")),
-            F.struct(span["value"].alias("value"), span["end"].alias("at"),
-                     F.substring(F.col("text"), span["end"] + 1, F.lit(CONTEXT)).alias("text")))
-
-    found = materialize(found.select("doc_id", "spans", F.flatten(F.transform("spans", sides)).alias("sides")), "personal-data")
-    terms = disclosing_terms(found, docs, threshold, chance)
-    return found.join(terms, "doc_id", "left").select(
-        "doc_id", "spans", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,disclosure:double>>")).alias("terms"))
+            F.struct(span["value"].alias("value"), F.when(first > 0, F.regexp_replace(
+                before, r"^[\p{L}\p{M}\p{N}]++", "")).otherwise(before).alias("text")),
+            F.struct(span["value"].alias("value"), F.when(F.length(after) == CONTEXT, F.regexp_replace(
+                after, r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++$", "")).otherwise(after).alias("text")))
+
+    found = materialize(found.select("key", "doc_id", "spans", F.flatten(F.transform("spans", sides)).alias("sides")),
+                        "personal-data")
+    terms = occurrences(texts, disclosing_terms(found, docs, threshold, chance))
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return found.join(terms, "key", "left").select(
+        "doc_id", "spans", F.coalesce(outside, F.array().cast("array<struct<start:int,end:int,disclosure:double>>")).alias("terms"))
 
 
 def sanitized_text(text: Column, spans: Column, terms: Column) -> Column:

@@ -243,6 +243,17 @@ def test_terms_beside_rare_values(spark):
     assert [[texts[i][t["start"]:t["end"]] for t in rows[i]["terms"]] for i in range(4)] == [["Zoltan"], ["Zoltan"], ["Yolanda"], []]
 
 
+def test_disclosing_terms_are_marked_everywhere(spark):
+    # Made-up names and addresses.
+    texts = [" ".join(words(i, 40)) for i in range(100)]
+    for i in range(5):
+        texts[i] = f"(ZOLTAN) {texts[i]} Zoltan zw@mail.example.com"
+    texts[50] += " zoltan's zoltans"
+    rows = sanitize.sanitize(frame(spark, texts)).orderBy("doc_id").collect()
+    marked = [[texts[i][t["start"]:t["end"]] for t in r["terms"]] for i, r in enumerate(rows)]
+    assert marked == [["ZOLTAN", "Zoltan"]] * 5 + [[]] * 45 + [["zoltan"]] + [[]] * 49
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = frame(spark, [])
     for job in (packing.pack_documents, exact_dedup.exact_copies, near_duplicates.similar_documents, sanitize.sanitize,
