@@ -12,7 +12,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.repeats import marked, repeat_filter
@@ -22,6 +22,11 @@ from kedai.session import materialize, ship_package
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text without white space; a null text counts as empty."""
+    return F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+
+
 def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
     """For every document, the copy of its text that stays.
 
@@ -33,8 +38,7 @@ def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     text = F.coalesce("text", F.lit(""))
-    bare = F.translate(text, WHITE_SPACE, "")
-    digests = materialize(docs.select("doc_id", F.sha2(bare, 256).alias("text_sha256"),
+    digests = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"),
                                       F.length(text).alias("n_chars")), "text-digests")
     slots = min(most_slots, max(1 << 19, 1 << (16 * digests.count()).bit_length()))
 
@@ -71,8 +75,18 @@ def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which another copy stays; rows with a null id stay."""
-    return docs.join(exact_copies(docs).where("not kept and doc_id is not null").select("doc_id"), "doc_id", "left_anti")
+    """``docs`` without the rows of which another copy stays; rows with a null id stay.
+
+    Of rows that repeat an id and its text the longest one stays. Other texts under the same id are not touched.
+    """
+    key = ["doc_id", "_digest"]
+    copies = exact_copies(docs).where("group_size > 1 and doc_id is not null").withColumnRenamed("text_sha256", "_digest")
+    fates = materialize(copies.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("times"))
+                        .where("not kept or times > 1"), "copies-to-drop")
+    own = docs.withColumn("_digest", text_digest(F.col("text")))
+    repeated = own.join(fates.where("kept"), key, "left_semi").groupBy(key).agg(
+        F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")).select("row.*")
+    return own.join(fates, key, "left_anti").select(docs.columns).unionByName(repeated)
 
 
 def copies_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,12 @@ def test_exact_copies_match_a_dictionary(spark, texts):
             keep, len(groups[bare]), keep == r["doc_id"], hashlib.sha256(bare.encode()).hexdigest())
 
 
+def test_copies_are_dropped_by_row(spark):
+    rows = [(1, "a b"), (2, "ab"), (2, "own text"), (3, "twice"), (3, "twice"), (3, "twi ce"), (None, "ab"), (4, None), (4, None)]
+    left = exact_dedup.without_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, "a b"), (2, "own text"), (3, "twi ce"), (None, "ab"), (4, None)])
+
+
 def test_similar_documents_match_all_pairs(spark):
     rng, texts = random.Random(5), list(ODD)
     for family in range(6):
