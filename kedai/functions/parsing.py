@@ -63,12 +63,14 @@ def clean_amount(text: Column) -> Column:
     return F.coalesce(F.when(digits.rlike(WHOLE_PATTERN), digits.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
+def column_names(cells: Column) -> Column:
+    """The cells of a header as names, trimmed of outer white space (and of a byte order mark) and lower-cased."""
+    return F.transform(cells, lambda name: F.lower(F.regexp_replace(name, r"^[\s\x{FEFF}]+|\s+$", "")))
+
+
 def header_names(header: Column) -> Column:
     """Split a semicolon header line into names, trimmed of outer white space and lower-cased."""
-    return F.transform(
-        F.split(header, ";"),
-        lambda name: F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")),
-    )
+    return column_names(F.split(header, ";"))
 
 
 def amount_column_choice(names: Column) -> Column:

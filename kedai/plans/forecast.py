@@ -196,11 +196,11 @@ def snapshot_upsert(snapshot: DataFrame, payloads: DataFrame) -> DataFrame:
 
     Per key the batch row of the latest fetch wins whole; keys only in the snapshot keep
     the snapshot's last row in stored order (file, then row position); snapshot rows
-    without a time stay unchanged.
+    without a time stay unchanged. Forecast hours without a time have no key and are left out.
     """
     stored = snapshot.select(*HOURLY_COLUMNS, F.col("_metadata.file_path").alias("_f"),
                              F.col("_metadata.row_index").alias("_i"))
-    batch = payload_rows(payloads)
+    batch = payload_rows(payloads).where(F.col("waktu").isNotNull())
     undated = stored.where(F.col("waktu").isNull()).select(*HOURLY_COLUMNS)
     ranked = stored.where(F.col("waktu").isNotNull()).select(
         *HOURLY_COLUMNS,

@@ -37,6 +37,7 @@ def read_sales_export(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     Returns the lines with normalized column names; a missing path raises ``PATH_NOT_FOUND``.
     """
     df = (spark.read.option("header", True).option("sep", ";").option("inferSchema", False)
+          .option("escape", '"').option("multiLine", True)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path if isinstance(path, str) else list(path)))
     return normalize_headers(df)
