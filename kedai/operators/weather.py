@@ -35,16 +35,20 @@ def payload_problem(hourly: Column) -> Column:
 
 
 def explode_hourly(payloads: DataFrame, carry: Sequence[str], hourly_col: str = "hourly",
-                   codes: Mapping[int, tuple[str, str]] = WEATHER_CODES) -> DataFrame:
+                   codes: Mapping[int, tuple[str, str]] = WEATHER_CODES, position: str | None = None) -> DataFrame:
     """One labelled row per array position of each usable payload.
 
     Carries the ``carry`` columns, adds the ten hourly-table columns and ``weather_code``.
     Payloads with a problem (:func:`payload_problem`) give no rows. ``codes`` maps weather
-    codes to (kondisi, deskripsi); other codes decode as unknown.
+    codes to (kondisi, deskripsi); other codes decode as unknown. ``position`` names a column for the array position.
     """
     hourly = F.col(hourly_col)
     usable = payloads.where(payload_problem(hourly).isNull())
-    zipped = F.arrays_zip(*[hourly.getField(name).alias(name) for name in ARRAY_FIELDS])
+    arrays = [hourly.getField(name).alias(name) for name in ARRAY_FIELDS]
+    if position:
+        arrays.append(F.sequence(F.lit(1), F.size(arrays[0])).alias(position))
+        usable = usable.where(F.size(arrays[0]) > 0)
+    zipped = F.arrays_zip(*arrays)
     rows = usable.select(*carry, F.inline(zipped))
     measures = [F.col(src).alias(dst) for src, dst in FORECAST_FIELDS.items() if src != "time"]
     return rows.select(
@@ -54,6 +58,7 @@ def explode_hourly(payloads: DataFrame, carry: Sequence[str], hourly_col: str =
         decode_condition(F.col("weather_code"), codes).alias("kondisi"),
         decode_description(F.col("weather_code"), codes).alias("deskripsi"),
         F.col("weather_code"),
+        *([position] if position else []),
     )
 
 

@@ -292,6 +292,45 @@ def forecast_json_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     return rows.select("mentah_id", "diambil_pada", *HOURLY_COLUMNS)
 
 
+def load_responses(store: TableStore, bodies: DataFrame, table: str = "cuaca_historis") -> dict[str, int]:
+    """Load raw response bodies into the store's hourly table, replacing each outlet's forecast range.
+
+    A usable body covers ``FORECAST_DAYS`` days from the date it was fetched; every old row there goes, also where the
+    body lacks the hour. Of several values for an hour the one fetched last wins, then the greater ``mentah_id``, then the
+    later position. Unusable bodies (``prakiraan_mentah_ditolak``) remove nothing; hours without a readable time or outside
+    the range (``prakiraan_mentah_jam_ditolak``) are not loaded.
+    """
+    fetched = F.col("diambil_pada").cast("timestamp_ntz").alias("diambil_pada")
+    parsed = materialize(parse_bodies(bodies).select("mentah_id", "kota", fetched, "hourly", "alasan"), "response-bodies")
+    unusable = parsed.where(F.col("alasan").isNotNull()).drop("hourly")
+    usable = parsed.where(F.col("alasan").isNull())
+    days = covered_days(usable, ["kota"], "diambil_pada", FORECAST_DAYS)
+    ahead = F.datediff(F.to_date("waktu"), F.to_date("diambil_pada"))
+    hours = explode_hourly(usable, ["mentah_id", "kota", "diambil_pada"], position="posisi").withColumn(
+        "alasan", F.when(F.col("waktu").isNull(), "waktu_tidak_valid").when(~ahead.between(0, FORECAST_DAYS - 1), "di_luar_rentang"))
+    newest = materialize(hourly_columns(latest_per_key(hours.where(F.col("alasan").isNull()), ["kota", "waktu"],
+                                                       ["diambil_pada", "mentah_id", "posisi"])), "newest-responses")
+    store.write_audit("prakiraan_mentah_ditolak", unusable)
+    store.write_audit("prakiraan_mentah_jam_ditolak", hours.where(F.col("alasan").isNotNull()))
+    months = distinct_values(days.select(F.trunc("_day", "month")))
+    counts = {"bodies_rejected": unusable.count(), "removed": 0, "inserted": newest.count()}
+    if months:
+        old = hourly_columns(store.read_partitions(table, "bulan", months))
+        before = old.count()
+        new = replace_covered(old, "waktu", ["kota"], days).unionByName(newest)
+        staged = store.replace_partitions(table, with_month(new), ["bulan"], months)
+        counts["removed"] = before + counts["inserted"] - store.staged_rows(table, staged)
+    store.report(table, counts)
+    return counts
+
+
+def forecast_responses_to_hourly(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load raw forecast response bodies into the hourly weather table."""
+    store = hourly_store(spark, data_dir, store_root)
+    load_responses(store, read_table(spark, data_dir, "prakiraan_mentah"))
+    return store.read("cuaca_historis").select(*HOURLY_COLUMNS)
+
+
 # -- forecast analytics --------------------------------------------------------------
 
 def forecast_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,3 +534,18 @@ SELECT mentah_id, diambil_pada,
        kecepatan_angin, curah_hujan, cloudiness
 FROM cx
 """
+
+FORECAST_RESPONSES_TO_HOURLY_SQL = FORECAST_JSON_INGEST_SQL.replace(
+    "SELECT mentah_id, kota, diambil_pada, unnest(a0) AS t,",
+    "SELECT mentah_id, kota, diambil_pada, unnest(range(len(a0))) AS pos, unnest(a0) AS t,").replace(
+    """cx AS (SELECT *, CASE WHEN wc = floor(wc) THEN CAST(wc AS INTEGER) END AS weather_code FROM ux)
+SELECT mentah_id,""", """cx AS (SELECT *, CASE WHEN wc = floor(wc) THEN CAST(wc AS INTEGER) END AS weather_code FROM ux),
+jam AS (SELECT pos, mentah_id,""") + """),
+k AS (SELECT kota, waktu, arg_max((suhu, suhu_terasa, kelembapan, kondisi, deskripsi, kecepatan_angin, curah_hujan,
+                                   cloudiness), (diambil_pada, mentah_id, pos)) AS r
+      FROM jam WHERE CAST(waktu AS DATE) - CAST(diambil_pada AS DATE) BETWEEN 0 AND 14 GROUP BY kota, waktu)
+SELECT * FROM cuaca_historis o
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.kota = o.kota
+                  AND CAST(o.waktu AS DATE) - CAST(ok.diambil_pada AS DATE) BETWEEN 0 AND 14)
+UNION ALL SELECT waktu, kota, r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[8] FROM k
+"""

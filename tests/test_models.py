@@ -101,3 +101,49 @@ def test_forecast_prediction_formula(spark):
     assert got.keys() == expected.keys() and expected
     for key, want in expected.items():
         assert (got[key] is None and want is None) or math.isclose(got[key], want, rel_tol=1e-9)
+
+
+def made_up_report(spark, outlets):
+    """Report rows made up for the tests: ``outlets`` maps a name to its (rain, temperature, weekend, day off, revenue) by day."""
+    rows = [(kota, f"2024-01-{i + 1:02d}" if i < 31 else f"2024-02-{i - 30:02d}", *day) for kota, days in outlets.items()
+            for i, day in enumerate(days)]
+    return spark.createDataFrame(rows, "kota string, tanggal string, total_hujan double, avg_suhu double, is_weekend boolean, "
+                                       "is_libur boolean, total_pendapatan bigint").withColumn("tanggal", F.to_date("tanggal"))
+
+
+def test_backtest_drops_dependent_variables_in_order(spark):
+    rng = np.random.default_rng(2)
+    def days(n, temperature, weekend, off):
+        return [(float(r := round(rng.exponential(3), 2)), float(temperature(i, r)), weekend(i), off(i), int(1e6 - 2e4 * r + rng.normal(0, 5e4)))
+                for i in range(n)]
+    warm, odd = lambda i, r: round(27 + rng.normal(), 2), lambda i: i % 2 == 1
+    outlets = {
+        "all": days(50, warm, lambda i: i % 7 > 4, lambda i: i % 5 == 0), "same": days(50, warm, odd, odd),
+        "constant": days(50, lambda i, r: 26.1, lambda i: i > 31, lambda i: i % 5 == 0),
+        "line": days(50, lambda i, r: 20 + 2 * r, odd, lambda i: not odd(i)), "short": days(19, warm, odd, odd), "early": days(31, warm, odd, odd)}
+    got = {r.kota: r for r in models.backtest(made_up_report(spark, outlets), "2024-02-01").collect()}
+    assert set(got) == {"all", "same", "constant", "line"}
+    for kota, r in got.items():
+        x = np.array([(1, *row[:4]) for row in outlets[kota]], dtype=float)
+        y, used = np.array([row[4] for row in outlets[kota]], dtype=float), []
+        for c in range(5):
+            if np.linalg.matrix_rank(x[:31, [*used, c]]) > len(used):
+                used.append(c)
+        beta = np.linalg.lstsq(x[:31, used], y[:31])[0]
+        model, base = np.abs(y[31:] - x[31:, used] @ beta).mean(), np.abs(y[31:] - y[:31].mean()).mean()
+        assert (r.n_latih, r.n_uji) == (31, 19)
+        assert np.allclose([r.mae_model, r.mae_dasar, r.keunggulan], [model, base, 1 - model / base], rtol=1e-6)
+
+
+def test_control_chart_marks_odd_days_whatever_the_scale(spark):
+    rng = np.random.default_rng(4)
+    days = [(round(rng.exponential(3), 2), round(27 + rng.normal(), 2), i % 7 > 4, i % 5 == 0, int(rng.normal(1e5, 1e3))) for i in range(50)]
+    days[9] = (*days[9][:4], 200_000)
+    outlets = {"one": days, "thousand": [(*d[:4], 1000 * d[4]) for d in days], "flat": [(*d[:4], 70) for d in days]}
+    got = models.control_chart(made_up_report(spark, outlets)).toPandas().sort_values("tanggal")
+    one, thousand, flat = (got[got["kota"] == k] for k in outlets)
+    x, y = np.array([(1, *d[:4]) for d in days], dtype=float), np.array([d[4] for d in days], dtype=float)
+    rest = y - x @ np.linalg.lstsq(x, y)[0]
+    assert np.allclose(one["skor"], rest / math.sqrt((rest ** 2).sum() / 45), atol=0.0051)
+    assert list(one["skor"]) == list(thousand["skor"]) and one["janggal"].tolist() == [i == 9 for i in range(50)]
+    assert flat["skor"].isna().all() and not flat["janggal"].any()
