@@ -8,7 +8,9 @@ import re
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 #: Unicode white space. A byte-level tokenizer always cuts between a character outside this class and one inside
@@ -18,6 +20,9 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 #: How a byte-level tokenizer splits text into the words that it encodes one by one.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same class as Arrow spells it, and a character that marks cuts there.
+_RE2_SPACE = re.sub(r"\\u([0-9a-f]{4})", r"\\x{\1}", _SPACE.replace(r"\x85\xa0", r"\x{85}\x{a0}"))
+_MARK = "\x01"
 #: Characters of a long text that are split into words at a time.
 _STRETCH = 1 << 20
 
@@ -46,7 +51,7 @@ class TokenEncoder(dict):
     each text as a whole.
     """
 
-    def __init__(self, definition: str, most: int = 350_000):
+    def __init__(self, definition: str, most: int = 500_000):
         import regex
         from tokenizers import Tokenizer
 
@@ -72,6 +77,9 @@ class TokenEncoder(dict):
         if ids is None:
             if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
                 ids = self._word(piece)
+            elif piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
+                # The mark is a word of its own. Not remembered: word and mark are.
+                return self[piece[:-1]] + self[piece[-1]]
             else:
                 words = self.words(piece)
                 ids = b"".join(map(self.__getitem__, words)) if len(words) > 1 else self._word(piece)
@@ -98,6 +106,47 @@ class TokenEncoder(dict):
         return b"".join([b"".join(map(self.__getitem__, _PIECE.findall(part))) for part in stretches(text)])
 
 
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a string array, as :meth:`encode` gives them.
+
+        Texts are cut before every space and line break. Each different piece is looked up once; the ids of all places
+        where it occurs are then copied together.
+        """
+        texts = pc.fill_null(texts, "")
+        # In longer white space a cut could fall where the tokenizer has none; such texts are encoded one by one.
+        alone = [re.escape(t) for t in self.special] + [f"[{_RE2_SPACE}][ \n](?:[{_RE2_SPACE}]|\\z)", _MARK]
+        whole = (pc.or_(pc.match_substring_regex(texts, "|".join(alone)), pc.greater(pc.binary_length(texts), _STRETCH))
+                 if self.by_word else pa.array([True] * len(texts)))
+        marked = pc.if_else(whole, "", texts)
+        for cut in " \n":
+            marked = pc.replace_substring(marked, cut, _MARK + cut)
+        pieces = pc.split_pattern(marked, _MARK)
+        coded = pieces.flatten().dictionary_encode()
+        known = [self[piece] if piece else b"" for piece in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, first = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        place = coded.indices.to_numpy()
+        own = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = ids[np.repeat(first[place] - ends[:-1], own) + np.arange(ends[-1])]
+        edges = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
+        for i, by_itself in enumerate(whole.to_pylist()):
+            yield np.frombuffer(self.encode(texts[i].as_py()), "<u4") if by_itself else ids[edges[i]:edges[i + 1]]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 8 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
+    """``doc_id`` and ids of every text in batches of the two columns, with bounded work space."""
+    for batch in batches:
+        doc_ids, texts = batch.columns
+        upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(texts):
+            before = upto[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(upto, before + most_bytes, "right")))
+            yield from zip(doc_ids[at:end].to_pylist(), own.encode_all(texts[at:end]), strict=True)
+            at = end
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -162,9 +211,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 
     def encode(batches):
         own, out = encoder(definition), Output(schema)
-        for doc_id, text in rows(batches):
-            ids = own.encode(text)
-            out.add((doc_id, ids), len(ids))
+        for doc_id, ids in encoded(batches, own):
+            out.add((doc_id, ids.tobytes()), 4 * len(ids))
             if out.full():
                 yield out.take()
         yield out.take()

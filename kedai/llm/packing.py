@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.llm.encoding import Output, encoder, rows, shared_tokenizer
+from kedai.llm.encoding import Output, encoded, encoder, shared_tokenizer
 from kedai.session import ship_package
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long, "
@@ -139,8 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     def pack(batches):
         own, out = encoder(definition), Output(schema)
         packer = Packer(out, capacity, TaskContext.get().partitionId() << 40)
-        for doc_id, text in rows(batches):
-            packer.add(doc_id, own.encode(text) + end)
+        for doc_id, ids in encoded(batches, own):
+            packer.add(doc_id, ids.tobytes() + end)
             if out.full():
                 yield out.take()
         packer.pack()

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.llm.encoding import Output, encoder, rows, shared_tokenizer
+from kedai.llm.encoding import Output, encoded, encoder, rows, shared_tokenizer
 from kedai.session import scratch_dir, ship_package
 
 BLOCK = 256
@@ -67,7 +67,7 @@ class Codebook:
         self.symbol[:spans.sum()], self.size[:spans.sum()] = np.repeat(ids, spans), np.repeat(lengths, spans)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The ids as bits, filled up to whole bytes, and the bit where each block of 256 ids starts."""
+        """The ids as bits, filled up to whole bytes, and the bit where each id starts."""
         lengths = self.length[ids]
         ends = np.cumsum(lengths)
         starts = ends - lengths
@@ -80,7 +80,7 @@ class Codebook:
             sums = np.add.reduceat(bits, edge)  # codes never overlap, so adding sets the bits
             out[word[edge]] = sums >> np.uint64(32)
             out[word[edge] + 1] += sums & np.uint64(0xFFFFFFFF)
-        return out.astype(">u4").tobytes()[:int(ends[-1] + 7 >> 3) if len(ids) else 0], starts[::BLOCK]
+        return out.astype(">u4").tobytes()[:int(ends[-1] + 7 >> 3) if len(ids) else 0], starts
 
     def decode(self, bits: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids of all blocks, one after another; ``counts`` has the ids of each block."""
@@ -121,8 +121,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     def tokens(batches):
         own, out = encoder(definition), Output(pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("w", pa.int8()),
                                                           ("ids", pa.binary())]))
-        for doc_id, text in rows(batches):
-            ids = np.concatenate([np.frombuffer(own.encode(text), "<u4"), end])
+        for doc_id, ids in encoded(batches, own):
+            ids = np.concatenate([ids, end])
             width = 2 if ids.max() < 1 << 16 else 4
             packed = ids.astype(f"<u{width}").tobytes()
             out.add((doc_id, len(ids), width, packed), len(packed))
@@ -137,11 +137,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
 
     def counts(batches):
         total = np.zeros(1, np.int64)
-        for width, ids in rows(batches):
-            more = np.bincount(np.frombuffer(ids, f"<u{width}"))
-            if len(more) > len(total):
-                total = np.concatenate([total, np.zeros(len(more) - len(total), np.int64)])
-            total[:len(more)] += more
+        for batch in batches:
+            parts: dict[int, list[bytes]] = {}
+            for width, ids in rows([batch]):
+                parts.setdefault(width, []).append(ids)
+            for width, ids in parts.items():
+                more = np.bincount(np.frombuffer(b"".join(ids), f"<u{width}"), minlength=len(total))
+                more[:len(total)] += total
+                total = more
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
@@ -164,16 +167,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     sizes = dict(kept.groupBy(part.alias("part")).agg(F.sum("n")).collect())
     before = [sum(n for p, n in sizes.items() if p < i) for i in range(len(cuts) + 1)]
 
-    def code(batches):
-        out = Output(pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int64()),
-                                ("starts", pa.list_(pa.int64())), ("bits", pa.binary())]))
-        for at, doc_id, n, width, ids in rows(batches):
-            bits, starts = book.value.encode(np.frombuffer(ids, f"<u{width}"))
-            out.add((at, doc_id, n, starts, bits), len(bits))
-            if out.full():
-                yield out.take()
-        yield out.take()
-
     def join(batches):
         out = Output(pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                                 ("tokens", pa.list_(pa.int64())), ("checkpoints", pa.list_(pa.int64())),
@@ -181,11 +174,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
         docs_, start, done = [], before[TaskContext.get().partitionId()] if before else 0, 0
 
         def segment():
-            sizes_ = np.array([len(d[3]) for d in docs_])
-            offsets = 8 * (np.cumsum(sizes_) - sizes_)
-            out.add((start, [d[0] for d in docs_], [d[1] for d in docs_],
-                     np.concatenate([np.asarray(d[2]) + o for d, o in zip(docs_, offsets, strict=True)]),
-                     b"".join(d[3] for d in docs_)))
+            tokens_ = np.array([d[1] for d in docs_])
+            blocks = block_counts(tokens_)
+            bits, starts = book.value.encode(np.concatenate([np.frombuffer(d[3], f"<u{d[2]}") for d in docs_]))
+            out.add((start, [d[0] for d in docs_], tokens_, starts[np.cumsum(blocks) - blocks], bits))
 
         for doc in rows(batches):
             docs_.append(doc)
@@ -199,9 +191,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
             segment()
         yield out.take()
 
-    coded = kept.select(part.alias("part"), "doc_id", "n", "w", "ids").mapInArrow(
-        code, "part int, doc_id long, n long, starts array<long>, bits binary")
-    (coded.repartitionById(len(cuts) + 1, F.col("part")).drop("part").sortWithinPartitions("doc_id")
+    (kept.select(part.alias("part"), "doc_id", "n", "w", "ids").repartitionById(len(cuts) + 1, F.col("part")).drop("part")
+     .sortWithinPartitions("doc_id")
      .mapInArrow(join, "start long, doc_ids array<long>, tokens array<long>, checkpoints array<long>, bits binary")
      .write.parquet(f"{folder}/segments"))
 

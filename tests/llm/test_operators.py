@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,6 +54,14 @@ def test_ids_equal_those_of_the_whole_text(definition, texts):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids_of(definition, text)[:-1]
 
 
+def test_texts_encoded_together_have_the_ids_of_each(definition, texts):
+    rng, own = random.Random(8), TokenEncoder(definition, most=300)
+    parts = [" ", " ", "\n", "\t", "\xa0", "a", "b", "é", "1", ".", ",", "'s", "\x01", "<|endoftext|>", "½"]
+    mixed = texts + ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(4000)]
+    for text, ids in zip(mixed, own.encode_all(pa.array(["left out", *mixed])[1:]), strict=True):
+        assert ids.tolist() == ids_of(definition, text)[:-1]
+
+
 def test_packing_places_every_id_once_without_padding(spark, definition, texts):
     rows = packing.pack_documents(frame(spark, texts), capacity=64).collect()
     docs, sequences = {}, {}
