@@ -11,7 +11,10 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.encoding import Output, rows
-from kedai.session import ship_package
+from kedai.llm.removal import filter_texts
+from kedai.session import materialize, ship_package
 
 #: Items of one index. A larger benchmark is searched in as many turns as it needs.
 INDEX_ITEMS = 20_000
@@ -37,23 +41,32 @@ def _ngrams(words: list, size: int = 3) -> set[tuple]:
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs to know of all items: how many have words, their mean and greatest length, and how many have each
+    of the words in question."""
+
+    items: int
+    mean: float
+    longest: int
+    having: dict[bytes, int]
+
+
 class ItemIndex:
-    """BM25 index of benchmark items ``(item_id, question, answer)``."""
+    """BM25 index of benchmark items ``(item_id, question, answer)``, all or some of those that ``known`` describes."""
 
-    def __init__(self, items: list[tuple], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple], known: Statistics, threshold: float, k1: float = 1.2, b: float = 0.75):
         texts = [(i, split_words(q), split_words(a)) for i, q, a in items]
         texts = [t for t in texts if t[1] or t[2]]
         self.items, self.threshold = [t[0] for t in texts], threshold
         self.words: dict[bytes, int] = {}
         sizes = [len(q) + len(a) for _, q, a in texts]
-        self.length = max(32, *sizes) if sizes else 32
-        mean = sum(sizes) / max(1, len(sizes))
+        self.length = max(32, known.longest)
         postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         for n, (_, q, a) in enumerate(texts):
             for word, times in Counter(q + a).items():
-                weight = times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[n] / mean))
+                weight = times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[n] / known.mean))
                 postings[self.words.setdefault(word, len(self.words))].append((n, weight))
-        rarity = [math.log(1 + (len(texts) - len(p) + 0.5) / (len(p) + 0.5)) for _, p in sorted(postings.items())]
+        rarity = [math.log(1 + (known.items - known.having[w] + 0.5) / (known.having[w] + 0.5)) for w in self.words]
         own = np.zeros(len(texts))
         for word, found in postings.items():
             for n, weight in found:
@@ -135,7 +148,35 @@ class ItemIndex:
         return list(best.values())
 
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5) -> DataFrame:
+def indexes(items: DataFrame, threshold: float, index_items: int = INDEX_ITEMS) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items, about ``index_items`` in each. Scores are those of one index of all items."""
+    ship_package(items.sparkSession)
+    parts = max(1, math.ceil(items.count() / index_items))
+    own = items.select("item_id", "question", "answer", F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)).alias("part"))
+
+    def list_words(batches):
+        out = Output(pa.schema([("part", pa.int64()), ("size", pa.int64()), ("words", pa.list_(pa.binary()))]))
+        for part, question, answer in rows(batches):
+            words = split_words(question) + split_words(answer)
+            if words:
+                out.add((part, len(words), list(set(words))))
+            if out.full():
+                yield out.take()
+        yield out.take()
+
+    sizes = materialize(own.select("part", "question", "answer").mapInArrow(
+        list_words, "part long, size long, words array<binary>"), "item-words")
+    number, mean, longest = sizes.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+    words = sizes.select("part", F.explode("words").alias("word"))
+    having = materialize(words.groupBy("word").agg(F.count("*").alias("having"), F.collect_set("part").alias("parts")), "words-of-items")
+    for part in range(parts):
+        known = having.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "having").collect()
+        yield ItemIndex([tuple(r)[:3] for r in own.where(F.col("part") == part).collect()],
+                        Statistics(number, mean or 1.0, longest or 0, {bytes(w): n for w, n in known}), threshold)
+
+
+def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5,
+                       index_items: int = INDEX_ITEMS) -> DataFrame:
     """The benchmark items (``item_id``, ``question``, ``answer``) that occur in each document's whole text.
 
     Returns ``doc_id``, ``item_id``, ``score`` (1 if the passage has all of the item's words), ``question_overlap``,
@@ -145,17 +186,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.6
     judged by the other alone. Repeated documents or items each give their rows, other columns are not read, and an
     empty table on either side gives no rows.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    turns = max(1, math.ceil(items.count() / INDEX_ITEMS))
-    turn = F.pmod(F.xxhash64("item_id", "question"), F.lit(turns))
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
                         ("question_overlap", pa.float64()), ("answer_overlap", pa.float64()), ("first_word", pa.int64()),
                         ("words", pa.int64())])
 
-    def searched(part: int) -> DataFrame:
-        own = items.where(turn == part).select("item_id", "question", "answer").collect()  # about INDEX_ITEMS rows
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own], threshold))
+    def searched(own: ItemIndex) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(own)
 
         def search(batches):
             out = Output(schema)
@@ -170,10 +206,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.6
             search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, "
                     "first_word long, words long")
 
-    found = searched(0)
-    for part in range(1, turns):
-        found = found.union(searched(part))
-    return found
+    return reduce(DataFrame.union, map(searched, indexes(items, threshold, index_items)))
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
@@ -184,10 +217,13 @@ def question_and_answer(benchmark: DataFrame) -> DataFrame:
                             F.array_join(F.slice(words, cut + 1, F.size(words)), " ").alias("answer"))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null id stay."""
-    found = benchmark_passages(docs, question_and_answer(benchmark)).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.5) -> DataFrame:
+    """``docs`` without those that hold a benchmark item. Each row is judged on its own, also where rows repeat or share
+    an id; null texts stay."""
+    for own in indexes(question_and_answer(benchmark), threshold):
+        index = docs.sparkSession.sparkContext.broadcast(own)
+        docs = filter_texts(docs, lambda text, index=index: not index.value.search(text, overlap))
+    return docs
 
 
 def benchmark_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

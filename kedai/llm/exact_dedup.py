@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kedai.llm.removal import join_rows, text_hash
 from kedai.llm.repeats import marked, repeat_filter
 from kedai.session import materialize, ship_package
 
@@ -30,7 +31,8 @@ def text_digest(text: Column) -> Column:
 def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
     """For every document, the copy of its text that stays.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text without white space).
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (of the text without white space), ``n_chars``
+    and ``text_hash`` (of the text as it is).
     Of equal texts the one with the most code points stays, then the one with the smallest id. A null text counts as
     empty. Rows that repeat an id and its text are copies that share the fate of that id; a null id is never kept
     before another one. Other columns are not read, and an empty table gives no rows.
@@ -39,7 +41,8 @@ def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
     ship_package(spark)
     text = F.coalesce("text", F.lit(""))
     digests = materialize(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"),
-                                      F.length(text).alias("n_chars")), "text-digests")
+                                      F.length(text).alias("n_chars"), text_hash(F.col("text")).alias("text_hash")),
+                          "text-digests")
     slots = min(most_slots, max(1 << 19, 1 << (16 * digests.count()).bit_length()))
 
     def both(batch: pa.RecordBatch) -> np.ndarray:
@@ -59,34 +62,41 @@ def exact_copies(docs: DataFrame, most_slots: int = 1 << 27) -> DataFrame:
         for batch in batches:
             first, second = (marked(repeated.value, own) for own in both(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(first & second)],
-                                             ["doc_id", "text_sha256", "n_chars", "again"])
+                                             ["doc_id", "text_sha256", "n_chars", "text_hash", "again"])
 
     tested = materialize(digests.select("*", key).mapInArrow(
-        test, "doc_id long, text_sha256 string, n_chars int, again boolean"), "tested-digests")
+        test, "doc_id long, text_sha256 string, n_chars int, text_hash long, again boolean"), "tested-digests")
     again = tested.where("again")
     groups = materialize(again.groupBy("text_sha256").agg(
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"), F.count("*").alias("group_size"))
         .select("text_sha256", (-F.col("best.minus_id")).alias("keep_id"), "group_size"), "copy-groups")
-    columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
+    columns = ["doc_id", "keep_id", "group_size", "text_sha256", "n_chars", "text_hash"]
     alone = tested.where("not again").withColumn("keep_id", F.col("doc_id")).withColumn("group_size", F.lit(1).cast("long"))
     found = alone.select(columns).unionByName(again.join(groups, "text_sha256").select(columns))
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                        "text_sha256")
+                        "text_sha256", "n_chars", "text_hash")
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows of which another copy stays; rows with a null id stay.
+    """``docs`` with one row of each group of equal texts; rows with a null id stay.
 
-    Of rows that repeat an id and its text the longest one stays. Other texts under the same id are not touched.
+    Rows are told apart by id and text, so another text under the same id is not touched. Of rows that repeat both, one
+    stays.
     """
-    key = ["doc_id", "_digest"]
-    copies = exact_copies(docs).where("group_size > 1 and doc_id is not null").withColumnRenamed("text_sha256", "_digest")
-    fates = materialize(copies.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("times"))
-                        .where("not kept or times > 1"), "copies-to-drop")
-    own = docs.withColumn("_digest", text_digest(F.col("text")))
-    repeated = own.join(fates.where("kept"), key, "left_semi").groupBy(key).agg(
-        F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")).select("row.*")
-    return own.join(fates, key, "left_anti").select(docs.columns).unionByName(repeated)
+    copies = exact_copies(docs).where("group_size > 1 and doc_id is not null")
+    # Under one id, copies that differ in white space compete once more; the longest stays.
+    own = copies.groupBy("doc_id", "text_sha256").agg(F.max(F.struct("n_chars", "text_hash")).alias("best"))
+    rows = copies.groupBy("doc_id", "text_sha256", "text_hash").agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
+    fates = materialize(rows.join(own, ["doc_id", "text_sha256"]).select(
+        "doc_id", "text_hash", "times", (F.col("kept") & (F.col("text_hash") == F.col("best.text_hash"))).alias("kept"))
+        .where("not kept or times > 1"), "copies-to-drop")
+    left = join_rows(docs, fates, "left_anti")
+    repeated = fates.where("kept")
+    if repeated.isEmpty():
+        return left
+    one = join_rows(docs, repeated, "left_semi").groupBy("doc_id", text_hash(F.col("text"))).agg(
+        F.first(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return left.unionByName(one)
 
 
 def copies_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

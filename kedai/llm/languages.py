@@ -8,15 +8,16 @@ one by one, the most likely first, as long as each raises the likelihood by more
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.counting import summed_counts
 from kedai.llm.encoding import Output, rows, stretches
+from kedai.llm.removal import filter_texts
 from kedai.session import ship_package
 
 UNKNOWN = "und"
@@ -24,7 +25,7 @@ BUCKETS = 1 << 15
 #: A further language must raise the mean log likelihood of a document's n-grams by this much.
 PENALTY = 0.02
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PLAIN = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -121,15 +122,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that no language explains: those without letters, and those whose n-grams are less
-    likely under the best mixture than under equal chances. Rows with a null id stay."""
+    """``docs`` without texts that no language explains: null texts, those without letters, and those whose n-grams are
+    less likely under the best mixture than under equal chances. Each row is judged on its own, also where rows repeat or
+    share an id; without any labelled document all rows stay."""
     model = learn_languages(docs)
-    judged = identify_languages(docs, model)
-    if model.languages:
-        rejected = judged.where((F.col("lang_pred") == UNKNOWN) | (F.col("fit") < -float(np.log(BUCKETS))))
-    else:
-        rejected = judged.where("false")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def explained(text: str | None) -> bool:
+        main, *_, fit = shared.value.predict(text)
+        return main != UNKNOWN and fit >= -float(np.log(BUCKETS))
+
+    return filter_texts(docs, explained)
 
 
 def languages_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

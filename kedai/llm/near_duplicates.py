@@ -17,11 +17,12 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.components import connected_components
 from kedai.llm.encoding import Output, rows
+from kedai.llm.removal import join_rows, text_hash
 from kedai.llm.repeats import marked, repeat_filter
 from kedai.session import materialize, ship_package
 
@@ -92,56 +93,64 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
     A text without words, or null, has no n-grams and is linked with nothing. Repeated rows are equal sets and share a
-    group. A row with a null ``doc_id`` gets the group of its equal texts, or null. Other columns are not read, and
-    an empty table gives no rows. ``slots`` (a byte each in a task, an eighth in the broadcast) bounds the filter of
+    group; different texts under one ``doc_id`` are compared each on their own. A row with a null ``doc_id`` gets the group
+    of its equal texts, or null. ``text_hash`` tells texts under one id apart, and ``component`` groups of which the
+    smallest id is the same (null for texts that share too few n-grams with any other). Other columns are not read, and an empty
+    table gives no rows. ``slots`` (a byte each in a task, an eighth in the broadcast) bounds the filter of
     unshared n-grams; when it is too small for the corpus more n-grams are shuffled, with the same result.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
 
     def slots_of(batch):
-        for _, text in rows([batch]):
+        for text, in rows([batch]):
             yield (ngram_hashes(text, words) & np.uint64(slots - 1)).astype(np.int64)
 
-    repeated = repeat_filter(texts, slots_of, slots)
+    repeated = repeat_filter(docs.select("text"), slots_of, slots)
 
     def profile(batches):
         import xxhash
 
-        out = Output(pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()),
+        out = Output(pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()),
                                 ("grams", pa.list_(pa.int64()))]))
-        for doc_id, text in rows(batches):
+        for doc_id, hashed, text in rows(batches):
             own = shingles(text, words)
             shared = own[marked(repeated.value, (own & np.uint64(slots - 1)).astype(np.int64))]
             if len(own) and 100 * len(shared) >= percent * len(own):
-                out.add((doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), shared.view(np.int64)), 8 * len(shared))
+                out.add((doc_id, hashed, len(own), xxhash.xxh3_128_digest(own.tobytes()), shared.view(np.int64)), 8 * len(shared))
             else:
-                out.add((doc_id, len(own), None, None))
+                out.add((doc_id, hashed, len(own), None, None))
             if out.full():
                 yield out.take()
         yield out.take()
 
-    profiles = materialize(texts.mapInArrow(profile, "doc_id long, n long, set_id binary, grams array<long>"),
-                           "ngram-profiles")
-    sets = materialize(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc")), "ngram-sets")
+    profiles = materialize(texts.mapInArrow(
+        profile, "doc_id long, text_hash long, n long, set_id binary, grams array<long>"), "ngram-profiles")
+    # A set goes by its smallest doc_id; of several sets under one id only the first can, the others take a hash.
+    first = F.row_number().over(Window.partitionBy("least_id").orderBy("set_id")) == 1
+    sets = materialize(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id")).withColumn(
+        "doc", F.when(F.col("least_id").isNotNull(), F.when(first, F.col("least_id")).otherwise(F.xxhash64("set_id")))), "ngram-sets")
     ranked = _ranked(profiles, sets, percent)
     links = _links(ranked, percent)
-    labels = connected_components(links).select(F.col("node").alias("doc"), "component")
-    groups = materialize(sets.join(labels, "doc", "left").select(
-        "set_id", F.coalesce("component", "doc").alias("component_id")), "ngram-groups")
-    return (profiles.where("set_id is not null").select("doc_id", "n", "set_id").join(groups, "set_id")
-            .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-            .unionByName(profiles.where("set_id is null").select(
-                "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
+    labels = sets.join(connected_components(links).select(F.col("node").alias("doc"), "component"), "doc")
+    least = labels.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    linked = labels.join(least, "component").select("set_id", "component_id", "component")
+    groups = materialize(sets.join(linked, "set_id", "left").select(
+        "set_id", F.coalesce("component_id", "least_id").alias("component_id"),
+        F.coalesce("component", "doc").alias("component")), "ngram-groups")
+    shared = profiles.where("set_id is not null").drop("grams").join(groups, "set_id")
+    alone = profiles.where("set_id is null").withColumns({"component_id": F.col("doc_id"), "component": F.lit(None).cast("long")})
+    result = ["doc_id", F.col("n").alias("n_shingles"), "component_id", "text_hash", "component"]
+    return shared.select(result).unionByName(alone.select(result))
 
 
 def _ranked(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """One row per different set that may have a partner: its shared n-grams from rare to frequent, and ``lead``, how
     many n-grams of its own come before them."""
     grams = profiles.where("set_id is not null").join(
-        sets.where("doc is not null").select(F.col("doc").alias("doc_id")), "doc_id").select(
-        F.col("doc_id").alias("doc"), "n", F.explode("grams").alias("gram"))
+        sets.where("doc is not null").select(F.col("least_id").alias("doc_id"), "set_id", "doc"), ["doc_id", "set_id"]).select(
+        "doc", "n", F.explode("grams").alias("gram"))
     counts = materialize(grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1"), "ngram-counts")
     ranked = (grams.join(counts, "gram").groupBy("doc", "n")
               .agg(F.array_sort(F.collect_set(F.struct("times", "gram"))).alias("ranked"))
@@ -202,9 +211,17 @@ def _links(ranked: DataFrame, percent: int) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near copies; rows with a null id stay."""
+    """``docs`` with one document of each group of near copies, that of the smallest id.
+
+    Rows are told apart by id and text: of different texts under that id one stays, if they are near copies too. Rows that
+    repeat both share their fate, and rows with a null id stay.
+    """
     groups = similar_documents(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+    others = groups.where("component_id < doc_id").select("doc_id", "text_hash")
+    first = F.min("text_hash").over(Window.partitionBy("doc_id", "component"))
+    same_id = groups.where("component_id = doc_id and component is not null").select(
+        "doc_id", "text_hash", first.alias("first")).where("text_hash > first").select("doc_id", "text_hash")
+    return join_rows(docs, materialize(others.union(same_id), "near-copies"), "left_anti")
 
 
 def near_copies_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

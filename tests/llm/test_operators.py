@@ -55,11 +55,11 @@ def test_ids_equal_those_of_the_whole_text(definition, texts):
 
 
 def test_texts_encoded_together_have_the_ids_of_each(definition, texts):
-    rng, own = random.Random(8), TokenEncoder(definition, most=300)
+    rng, own, whole = random.Random(8), TokenEncoder(definition, most=300), Tokenizer.from_str(definition)
     parts = [" ", " ", "\n", "\t", "\xa0", "a", "b", "é", "1", ".", ",", "'s", "\x01", "<|endoftext|>", "½"]
     mixed = texts + ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(4000)]
     for text, ids in zip(mixed, own.encode_all(pa.array(["left out", *mixed])[1:]), strict=True):
-        assert ids.tolist() == ids_of(definition, text)[:-1]
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
 def test_packing_places_every_id_once_without_padding(spark, definition, texts):
@@ -165,6 +165,66 @@ def test_similar_documents_match_all_pairs(spark):
             (i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    a, b, c = (" ".join(words(i, 80)) for i in (1, 2, 3))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " more"), (3, "short text"), (3, None), (None, a), (4, b + " end")]
+    left = near_duplicates.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = Counter(map(tuple, left))
+    assert kept.pop((3, c), 0) + kept.pop((3, c + " more"), 0) == 1
+    assert kept == Counter([(1, a), (2, b), (3, "short text"), (3, None), (None, a)])
+
+
+def test_filtered_texts_keep_their_columns_and_namesakes(spark):
+    item = " ".join(words(1, 30))
+    rows = [(1, "clean " + " ".join(words(2, 30)), 7), (1, item, 8), (None, None, 9), (None, f"x {item}", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id long")
+    left = decontamination.without_benchmark_passages(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert sorted(r["item_id"] for r in left.collect()) == [7, 9] and left.columns == docs.columns
+
+
+def test_several_indexes_score_like_one(spark):
+    items = [(i, " ".join(words(i % 7, 9) + words(100 + i, 3 + i))) for i in range(40)]
+    texts = [" ".join(words(500 + i, 50) + t.split()[i % 3:] + words(600 + i, 50)) for i, t in items]
+    benchmark = decontamination.question_and_answer(spark.createDataFrame(items, "item_id long, text string"))
+    one, many = ({(r["doc_id"], r["item_id"], round(r["score"], 9), r["first_word"]) for r in decontamination.benchmark_passages(
+        frame(spark, texts), benchmark, index_items=n).collect()} for n in (1000, 6))
+    assert one == many and len(one) >= 40
+
+
+def test_passages_equal_those_scored_without_an_index(spark):
+    """BM25 of every passage with every item, by the formula."""
+    items = [(i, " ".join(words(i, 12)), " ".join(words(50 + i, 6))) for i in range(12)]
+    texts = [" ".join(words(900 + i, 70) + (q + " " + a).split()[i % 5:] + words(950 + i, 20)) for i, q, a in items] + [None, "", "x"]
+    own = {i: decontamination.split_words(q) + decontamination.split_words(a) for i, q, a in items}
+    having, mean = Counter(w for t in own.values() for w in set(t)), sum(map(len, own.values())) / len(own)
+    longest = max(32, *map(len, own.values()))
+
+    def weight(word, item):
+        times = own[item].count(word)
+        return np.log(1 + (len(own) - having[word] + .5) / (having[word] + .5)) * times * 2.2 / (times + 1.2 * (.25 + .75 * len(own[item]) / mean))
+
+    def triples(text):
+        return {tuple(text[i:i + 3]) for i in range(len(text) - 2)}
+
+    want = set()
+    for doc, text in enumerate(texts):
+        text = decontamination.split_words(text)
+        for item, question, answer in items:
+            full = sum(weight(w, item) for w in set(own[item]))
+            for at in range(0, len(text), longest):
+                part = text[at:at + 2 * longest]
+                shares = [len(triples(t) & triples(part)) / len(triples(t)) for t in map(decontamination.split_words, (question, answer))]
+                if sum(weight(w, item) for w in set(own[item]) & set(part)) / full >= 0.6 and min(shares) >= 0.5:
+                    want.add((doc, item))
+    found = decontamination.benchmark_passages(frame(spark, texts), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) >= 10
+
+
+def test_numbers_are_no_letters():
+    model = languages.LanguageModel(["en"], np.ones((1, languages.BUCKETS)))
+    assert [model.predict(t)[0] for t in ("½ ² ① Ⅷ 12", None, "", "x", "é")] == ["und"] * 3 + ["en"] * 2
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     items = [(i, " ".join(words(1000 + i, 20))) for i in range(30)] + [(30, None), (31, "")]
     hidden = {3: 4, 11: 29}
