@@ -11,6 +11,7 @@ kind; other marked terms are generalised to their first letter.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,25 @@ PATTERNS = {
 WORD = r"(?<![\p{L}\p{M}\p{N}])(?=\p{N}*+\p{L})[\p{L}\p{M}\p{N}]{2,}+"
 #: Characters on either side of a value whose words count as beside it.
 CONTEXT = 60
+#: Matches whose places are worked out together.
+_BLOCK = 200
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed a single time, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def matches(text: Column, pattern: str | Column, kind: str) -> Column:
-    """All matches as an array of kind, start, end (code points, exclusive) and value."""
+    """All matches as an array of kind, start, end (code points, exclusive) and value.
+
+    A match starts where the gaps and matches before it end. These lengths are added up by blocks, since an array that
+    grows match by match is copied each time.
+    """
     regexp = F.lit(pattern) if isinstance(pattern, str) else pattern
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regexp, F.lit(0)).alias("hit"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
@@ -44,8 +56,20 @@ def matches(text: Column, pattern: str | Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["hit"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span.cast(_SPAN))).alias("found"))
 
-    found = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), start, add, lambda done: done["found"])
-    return F.when(F.regexp_like(text, regexp), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, pair: total + F.length(pair["gap"]) + F.length(pair["hit"]))
+
+    def located(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda upto, block: F.concat(
+            upto, F.array(F.element_at(upto, -1) + length(block))))
+        # The last start is the end of the last match and has no block.
+        return F.flatten(F.zip_with(blocks, starts, lambda block, at: F.coalesce(F.aggregate(
+            block, F.struct(at.alias("at"), none.alias("found")), add, lambda done: done["found"]), none)))
+
+    found = _once(F.filter(pairs, lambda p: p["hit"].isNotNull()), lambda hits: _once(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / _BLOCK).cast("int")),
+        lambda i: F.slice(hits, i * _BLOCK + 1, _BLOCK)), located))
+    return F.when(F.regexp_like(text, regexp), found).otherwise(none)
 
 
 def _valid(span: Column) -> Column:

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kedai.llm import (decontamination, exact_dedup, importance, languages, near_duplicates, packing, recounting, sanitize,
@@ -298,6 +299,35 @@ def test_personal_data_and_disclosing_terms(spark):
     assert not any(r["terms"] for r in rows[5:])
 
 
+def luhn(digits):
+    doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))]
+    return sum(doubled) % 10 == 0
+
+
+def plain_matches(text):
+    """Personal data by the plain patterns, each match checked afterwards."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for kind, pattern in patterns.items():
+        for hit in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", hit[0])
+            if {"email": True, "ip": all(int(p) <= 255 for p in hit[0].split(".")) if kind == "ip" else False,
+                    "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]:
+                yield kind, hit.start(), hit.end()
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    # All addresses and numbers are made up for the test.
+    rng = random.Random(6)
+    parts = ["a.b+c@x-y.example.org", "@", "a@b", "10.0.0.255", "1.2.3.256", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112",
+             "+44 (20) 7946-0958", "+1", "é", " ", " ", ".", "-", "7", "00", "x@y.z", "\n"]
+    texts = ODD + ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)] + ["x@y.z 10.0.0.1 é " * 20_000]
+    got = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).select(
+        "doc_id", sanitize.personal_data(F.coalesce("text", F.lit(""))).alias("spans")).collect()
+    for r in got:
+        assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == list(plain_matches(texts[r["doc_id"]] or ""))
+
+
 def test_terms_may_touch_punctuation(spark):
     # Made-up names and addresses.
     texts = [" ".join(words(i, 40)) for i in range(60)]
