@@ -64,7 +64,7 @@ class TokenEncoder(dict):
                         and splitter.get("use_regex", True) and not parts.get("normalizer")
                         and not any(t["lstrip"] or t["rstrip"] or re.search(f"[{_SPACE}]", t["content"])
                                     for t in parts["added_tokens"]))
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.translation = {b: c for b, c in _byte_letters().items() if chr(b) != c}
         self.space = self.translation[32]
         self.words = regex.compile(_WORDS).findall
@@ -75,9 +75,13 @@ class TokenEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
-                ids = self._word(piece)
-            elif piece[-1] in ".,;:!?" and piece[-2:-1].isalpha():
+            letters = piece[1:] if piece[0] == " " else piece
+            if letters.isalpha():
+                if letters.isascii():
+                    ids = self._spelled(piece if letters is piece else self.space + letters)
+                else:
+                    ids = self._word(piece)
+            elif letters[:-1].isalpha() and letters[-1] in ".,;:!?":
                 # The mark is a word of its own. Not remembered: word and mark are.
                 return self[piece[:-1]] + self[piece[-1]]
             else:
@@ -95,7 +99,11 @@ class TokenEncoder(dict):
             spelled = word.replace(" ", self.space)
         else:
             spelled = word.encode().decode("latin-1").translate(self.translation)
-        return _packed([token.id for token in self.model.tokenize(spelled)])
+        return self._spelled(spelled)
+
+    def _spelled(self, word: str) -> bytes:
+        ids = [token.id for token in self.tokenize(word)]
+        return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else _packed(ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null or empty text."""
@@ -123,18 +131,20 @@ class TokenEncoder(dict):
         pieces = pc.split_pattern(marked, _MARK)
         coded = pieces.flatten().dictionary_encode()
         known = [self[piece] if piece else b"" for piece in coded.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        ids, first = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
+        ids, first = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
         place = coded.indices.to_numpy()
         own = sizes[place]
         ends = np.concatenate([[0], np.cumsum(own)])
-        ids = ids[np.repeat(first[place] - ends[:-1], own) + np.arange(ends[-1])]
+        source = np.repeat(first[place] - ends[:-1].astype(np.int32), own)
+        source += np.arange(len(source), dtype=np.int32)
+        ids = ids[source]
         edges = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()].tolist()
         for i, by_itself in enumerate(whole.to_pylist()):
             yield np.frombuffer(self.encode(texts[i].as_py()), "<u4") if by_itself else ids[edges[i]:edges[i + 1]]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 8 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
+def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 16 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
     """``doc_id`` and ids of every text in batches of the two columns, with bounded work space."""
     for batch in batches:
         doc_ids, texts = batch.columns
@@ -147,6 +157,10 @@ def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: in
             at = end
 
 
+#: Packs lists of up to 15 ids, by their length.
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
