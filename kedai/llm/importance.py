@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kedai.llm.counting import summed_counts
 from kedai.llm.encoding import Output, rows
-from kedai.llm.near_duplicates import word_hashes
+from kedai.llm.near_duplicates import WordHashes, word_hashes
 from kedai.llm.ordering import running_totals
 from kedai.session import materialize, ship_package
 
@@ -30,10 +30,12 @@ MOST_TARGETS = 20_000
 #: A text weighs as one of this many words would, so that long texts don't outweigh all others.
 WORDS = 300
 
+_HASHES = WordHashes(most=400_000)
+
 
 def features(text: str | None) -> np.ndarray:
     """Hashed words and word pairs of the whole text."""
-    own = word_hashes(text)
+    own = word_hashes(text, _HASHES)
     pairs = (own[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ own[1:]
     own, pairs = (hashes >> np.uint64(64 - 17) for hashes in (own, pairs))
     return np.concatenate([own, pairs + np.uint64(FEATURES // 2)]).astype(np.int64)

@@ -31,29 +31,30 @@ MOST_MATCHES = 4
 
 
 class WordHashes(dict):
-    """64-bit hashes of words given as bytes; known words are looked up."""
+    """64-bit hashes of words given as bytes; up to ``most`` known words are looked up."""
+
+    def __init__(self, most: int = 200_000):
+        super().__init__()
+        self.most = most
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) >= 400_000:
+        if len(self) >= self.most:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_HASHES = WordHashes()
-
-
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
     """Hashes of the text's words: A-Z in lower case, cut at ASCII white space."""
     words = (text or "").encode().lower().split()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def ngram_hashes(text: str | None, words: int) -> np.ndarray:
+def ngram_hashes(text: str | None, words: int, known: WordHashes) -> np.ndarray:
     """Hashes of the text's word n-grams in their order; a shorter text is one n-gram, one without words has none."""
-    own = word_hashes(text)
+    own = word_hashes(text, known)
     if not len(own):
         return own
     size = min(words, len(own))
@@ -64,9 +65,9 @@ def ngram_hashes(text: str | None, words: int) -> np.ndarray:
     return total
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
+def shingles(text: str | None, words: int, known: WordHashes) -> np.ndarray:
     """The text's set of word n-grams: sorted distinct hashes."""
-    return np.unique(ngram_hashes(text, words))
+    return np.unique(ngram_hashes(text, words, known))
 
 
 def _required(n: Column, percent: int) -> Column:
@@ -104,8 +105,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
 
     def slots_of(batch):
+        known = WordHashes()  # for a batch only, so that waiting workers hold no memory
         for text, in rows([batch]):
-            yield (ngram_hashes(text, words) & np.uint64(slots - 1)).astype(np.int64)
+            yield (ngram_hashes(text, words, known) & np.uint64(slots - 1)).astype(np.int64)
 
     repeated = repeat_filter(docs.select("text"), slots_of, slots)
 
@@ -114,8 +116,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
 
         out = Output(pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("set_id", pa.binary()),
                                 ("grams", pa.list_(pa.int64()))]))
+        known = WordHashes()
         for doc_id, hashed, text in rows(batches):
-            own = shingles(text, words)
+            own = shingles(text, words, known)
             shared = own[marked(repeated.value, (own & np.uint64(slots - 1)).astype(np.int64))]
             if len(own) and 100 * len(shared) >= percent * len(own):
                 out.add((doc_id, hashed, len(own), xxhash.xxh3_128_digest(own.tobytes()), shared.view(np.int64)), 8 * len(shared))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ def filter_texts(docs: DataFrame, keep: Callable[[str | None], bool]) -> DataFra
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at)
-            mask = np.fromiter((keep(text.as_py()) for text in texts), bool, len(texts))
-            yield batch.filter(pa.array(mask))
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
+                yield part.filter(pa.array([keep(text.as_py()) for text in part.column(at)], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
