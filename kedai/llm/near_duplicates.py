@@ -97,7 +97,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     group; different texts under one ``doc_id`` are compared each on their own. A row with a null ``doc_id`` gets the group
     of its equal texts, or null. ``text_hash`` tells texts under one id apart, and ``component`` groups of which the
     smallest id is the same (null for texts that share too few n-grams with any other). Other columns are not read, and an empty
-    table gives no rows. ``slots`` (a byte each in a task, an eighth in the broadcast) bounds the filter of
+    table gives no rows. ``slots`` (two bits each in a task, one in the broadcast) bounds the filter of
     unshared n-grams; when it is too small for the corpus more n-grams are shuffled, with the same result.
     """
     spark = docs.sparkSession

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.session import ship_package
+from kedai.session import materialize, ship_package
 
 #: Rows that are sent to every executor, about 100 MB. With more, the documents are shuffled to them instead.
 MOST_SENT = 2_000_000
@@ -25,18 +25,20 @@ def join_rows(docs: DataFrame, chosen: DataFrame, how: str, most_sent: int = MOS
     keys = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     if chosen.count() <= most_sent:
         keys = F.broadcast(keys)
-    return docs.join(keys, (docs["doc_id"] == keys["_id"]) & (text_hash(docs["text"]) == keys["_hash"]), how)
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (text_hash(docs["text"]) == keys["_hash"]), how)
 
 
 def filter_texts(docs: DataFrame, keep: Callable[[str | None], bool]) -> DataFrame:
-    """The rows of ``docs`` whose text ``keep`` accepts, each judged on its own, with all their columns."""
+    """The rows of ``docs`` whose text ``keep`` accepts, each judged on its own, with all their columns.
+
+    Only the ids of rejected rows are written; texts don't come back from Python.
+    """
     ship_package(docs.sparkSession)
-    at = docs.columns.index("text")
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rejected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                yield part.filter(pa.array([keep(text.as_py()) for text in part.column(at)], pa.bool_()))
+            left_out = pa.array([not keep(text.as_py()) for text in batch.column(2)], pa.bool_())
+            yield batch.select([0, 1]).filter(left_out)
 
-    return docs.mapInArrow(kept, docs.schema)
+    return join_rows(docs, materialize(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text").mapInArrow(
+        rejected, "doc_id long, text_hash long"), "rejected-texts"), "left_anti")

@@ -25,15 +25,17 @@ def repeat_filter(df: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterator[n
     spark = df.sparkSession
 
     def count(batches):
-        seen = np.zeros(slots, np.uint8)
+        once, twice = np.zeros((2, slots // 8), np.uint8)
         for batch in batches:
             for own in slots_of(batch):
-                seen[own] = np.minimum(seen[own], 1) + 1
+                place, bit = own >> 3, np.uint8(128) >> (own & 7).astype(np.uint8)
+                np.bitwise_or.at(twice, place, once[place] & bit)
+                np.bitwise_or.at(once, place, bit)
         for at in range(0, slots // 8, _SLICE):
-            part = seen[8 * at:8 * (at + _SLICE)]
+            part = once[at:at + _SLICE]
             if part.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([at]), *(pa.array([np.packbits(part > n).tobytes()]) for n in (0, 1))],
+                    [pa.array([at]), pa.array([part.tobytes()]), pa.array([twice[at:at + _SLICE].tobytes()])],
                     ["at", "once", "twice"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
