@@ -51,7 +51,7 @@ class TokenEncoder(dict):
     each text as a whole.
     """
 
-    def __init__(self, definition: str, most: int = 500_000):
+    def __init__(self, definition: str, most: int = 250_000):
         import regex
         from tokenizers import Tokenizer
 
@@ -144,7 +144,7 @@ class TokenEncoder(dict):
             yield np.frombuffer(self.encode(texts[i].as_py()), "<u4") if by_itself else ids[edges[i]:edges[i + 1]]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 8 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
+def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 4 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
     """``doc_id`` and ids of every text in batches of the two columns, with bounded work space."""
     for batch in batches:
         doc_ids, texts = batch.columns
