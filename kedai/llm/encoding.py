@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -146,6 +147,7 @@ class TokenEncoder(dict):
 
 def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 4 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
     """``doc_id`` and ids of every text in batches of the two columns, with bounded work space."""
+    give_back_memory()
     for batch in batches:
         doc_ids, texts = batch.columns
         upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -188,11 +190,21 @@ def encoder(definition) -> TokenEncoder:
     return _ENCODERS[key]
 
 
+def give_back_memory() -> None:
+    """Return to the system what a task has freed; Python workers wait for further tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def rows(batches: Iterator[pa.RecordBatch], step: int = 128) -> Iterator[tuple]:
     """Rows of Arrow batches as tuples, turned into Python objects a few at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, step):
             yield from zip(*(column.to_pylist() for column in batch.slice(at, step).columns), strict=True)
+    if not isinstance(batches, list):
+        give_back_memory()
 
 
 class Output:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kedai.llm.encoding import give_back_memory
 from kedai.session import materialize, ship_package
 
 #: Rows that are sent to every executor, about 100 MB. With more, the documents are shuffled to them instead.
@@ -39,6 +40,7 @@ def filter_texts(docs: DataFrame, keep: Callable[[str | None], bool]) -> DataFra
         for batch in batches:
             left_out = pa.array([not keep(text.as_py()) for text in batch.column(2)], pa.bool_())
             yield batch.select([0, 1]).filter(left_out)
+        give_back_memory()
 
     return join_rows(docs, materialize(docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text").mapInArrow(
         rejected, "doc_id long, text_hash long"), "rejected-texts"), "left_anti")

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kedai.llm.encoding import give_back_memory
+
 _SLICE = 1 << 16  # bytes of a slice of the packed array, one slice a row
 
 
@@ -37,6 +39,8 @@ def repeat_filter(df: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterator[n
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([at]), pa.array([part.tobytes()]), pa.array([twice[at:at + _SLICE].tobytes()])],
                     ["at", "once", "twice"])
+        del once, twice, part
+        give_back_memory()
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once = twice = np.uint8(0)
