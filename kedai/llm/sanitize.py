@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, payment cards and telephone numbers are found by
 enough when the words beside them point to the same person or account: a term that turns up beside one value, and
 hardly anywhere else, discloses it. Over the whole corpus, a term's disclosure is the information it gives about a
 value as a share of the value's own: ``log(p(value | term) / p(value)) / -log(p(value))``. Terms at or above a
-threshold are marked wherever they occur, unless they may stand beside the value by chance. In the sanitized text a value, and a term that gives one away entirely, is replaced by its
-kind; other marked terms are generalised to their first letter.
+threshold are marked wherever they occur, unless they may stand beside the value by chance. In the sanitized text a
+value, and a term that gives one away entirely, is replaced by its kind; other marked terms are generalised to their
+first letter.
 """
 
 from __future__ import annotations
@@ -30,11 +31,17 @@ PATTERNS = {
 WORD = r"(?<![\p{L}\p{M}\p{N}])(?=\p{N}*+\p{L})[\p{L}\p{M}\p{N}]{2,}+"
 #: Characters on either side of a value whose words count as beside it.
 CONTEXT = 60
-#: Matches whose places are worked out together.
+#: Matches of one text that are worked on together.
 _BLOCK = 200
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
+def _blocks(items: Column) -> Column:
+    """A non-empty array in parts of ``_BLOCK`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _BLOCK).cast("int")),
+                       lambda i: F.slice(items, i * _BLOCK + 1, _BLOCK))
+
+
 def _once(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then`` of a value that is computed a single time, however often ``then`` uses it."""
     return F.get(F.transform(F.array(value), then), F.lit(0))
@@ -66,9 +73,7 @@ def matches(text: Column, pattern: str | Column, kind: str) -> Column:
         return F.flatten(F.zip_with(blocks, starts, lambda block, at: F.coalesce(F.aggregate(
             block, F.struct(at.alias("at"), none.alias("found")), add, lambda done: done["found"]), none)))
 
-    found = _once(F.filter(pairs, lambda p: p["hit"].isNotNull()), lambda hits: _once(F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / _BLOCK).cast("int")),
-        lambda i: F.slice(hits, i * _BLOCK + 1, _BLOCK)), located))
+    found = _once(F.filter(pairs, lambda p: p["hit"].isNotNull()), lambda hits: _once(_blocks(hits), located))
     return F.when(F.regexp_like(text, regexp), found).otherwise(none)
 
 
@@ -125,25 +130,31 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, chance
                        .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "disclosing-terms")
 
 
-def occurrences(texts: DataFrame, strong: DataFrame) -> DataFrame:
-    """``key`` and ``terms``, all places in ``texts`` (``key``, ``text``) of the words in ``strong``."""
+def disclosing_words(texts: DataFrame, strong: DataFrame) -> DataFrame:
+    """``key`` and ``own``: the words of each text in ``texts`` (``key``, ``text``) that are terms in ``strong``, as they
+    are spelled there, with their disclosure. Texts without such words have no row."""
     spelled = texts.select("key", F.explode(words_of(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
-    own = spelled.join(strong, "term").groupBy("key").agg(F.collect_set(F.struct("word", "disclosure")).alias("own"))
+    # Few texts have such words. As a written table of known size they are sent to the texts, unless they are many.
+    return materialize(spelled.join(strong, "term").groupBy("key").agg(
+        F.collect_set(F.struct("word", "disclosure")).alias("own")), "disclosing-words")
+
+
+def places(text: Column, own: Column) -> Column:
+    """All places in a text of its disclosing words: start, end and disclosure."""
     letter = r"[\p{L}\p{M}\p{N}]"
-    any_of = F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join("own.word", "|"), F.lit(f")(?!{letter})"))
-    places = F.transform(matches(F.col("text"), any_of, "term"), lambda t: F.struct(
+    any_of = F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join(own["word"], "|"), F.lit(f")(?!{letter})"))
+    return F.transform(matches(text, any_of, "term"), lambda t: F.struct(
         t["start"].alias("start"), t["end"].alias("end"),
-        F.element_at(F.map_from_entries("own"), t["value"]).alias("disclosure")))
-    # Repeated rows have the same key and the same places.
-    return texts.join(own, "key").select("key", places.alias("terms")).groupBy("key").agg(F.first("terms").alias("terms"))
+        F.element_at(F.map_from_entries(own), t["value"]).alias("disclosure")))
 
 
 def sanitize(docs: DataFrame, threshold: float = 0.8, chance: float = 0.05) -> DataFrame:
-    """``doc_id``, ``spans`` (personal data: kind, start, end, value) and ``terms`` (start, end, disclosure) of every text.
+    """``doc_id``, ``spans`` (personal data: kind, start, end, value), ``terms`` (start, end, disclosure) and
+    ``sanitized_text`` of every text.
 
     Terms are marked in all texts, also in those without the value that they disclose, but not within personal data. A
-    null text counts as empty. Repeated rows each get their
-    row; other columns are not read, and an empty table gives no rows.
+    null text counts as empty. Repeated rows each get their row; other columns are not read, and an empty table gives no
+    rows.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
@@ -160,38 +171,55 @@ def sanitize(docs: DataFrame, threshold: float = 0.8, chance: float = 0.05) -> D
             F.struct(span["value"].alias("value"), F.when(F.length(after) == CONTEXT, F.regexp_replace(
                 after, r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}\p{N}]++$", "")).otherwise(after).alias("text")))
 
-    found = materialize(found.select("key", "doc_id", "spans", F.flatten(F.transform("spans", sides)).alias("sides")),
-                        "personal-data")
-    terms = occurrences(texts, disclosing_terms(found, docs, threshold, chance))
-    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.join(terms, "key", "left").select(
-        "doc_id", "spans", F.coalesce(outside, F.array().cast("array<struct<start:int,end:int,disclosure:double>>")).alias("terms"))
+    found = materialize(found.withColumn("sides", F.flatten(F.transform("spans", sides))), "personal-data")
+    own = disclosing_words(found, disclosing_terms(found, docs, threshold, chance))
+    outside = F.filter(places(F.col("text"), F.col("own")), lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    none = F.array().cast("array<struct<start:int,end:int,disclosure:double>>")
+    return found.join(own, "key", "left").select(
+        "doc_id", "text", "spans", F.when(F.col("own").isNotNull(), outside).otherwise(none).alias("terms")).select(
+        "doc_id", "spans", "terms", sanitized_text(F.col("text"), F.col("spans"), F.col("terms")).alias("sanitized_text"))
 
 
 def sanitized_text(text: Column, spans: Column, terms: Column) -> Column:
-    """The text without its personal data, and with disclosing terms removed or generalised."""
+    """The text without its personal data, and with disclosing terms removed or generalised.
+
+    Of values that overlap each leaves its kind, unless it lies within an earlier one. The text is put together by
+    blocks of edits, since finding a place takes as long as the string before it.
+    """
     full = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                  F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("by")))
     part = F.transform(terms, lambda t: F.struct(
         t["start"].alias("start"), t["end"].alias("end"), F.when(t["disclosure"] >= 1, F.lit("<term>")).otherwise(
             F.concat(F.substring(text, t["start"] + 1, F.lit(1)), F.lit("."))).alias("by")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def add(done: Column, edit: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), edit["start"] - done["at"]))
-        return F.when(edit["end"] <= done["at"], done).otherwise(F.struct(
-            edit["end"].alias("at"), F.concat(done["out"], kept, edit["by"]).alias("out")))
+    def rewrite(done: Column, block: Column) -> Column:
+        upto = F.greatest(done["at"], F.array_max(block["end"]))
+
+        def add(own: Column, edit: Column, stretch: Column) -> Column:
+            kept = F.substring(stretch, own["at"] - done["at"] + 1, F.greatest(F.lit(0), edit["start"] - own["at"]))
+            return F.when(edit["end"] <= own["at"], own).otherwise(F.struct(
+                edit["end"].alias("at"), F.concat(own["out"], kept, edit["by"]).alias("out")))
+
+        written = _once(F.substring(text, done["at"] + 1, upto - done["at"]), lambda stretch: F.aggregate(
+            block, F.struct(done["at"].alias("at"), F.lit("").alias("out")), lambda own, edit: add(own, edit, stretch),
+            lambda own: own["out"]))
+        return F.struct(upto.alias("at"), F.concat(done["parts"], F.array(written)).alias("parts"))
 
-    return F.aggregate(F.array_sort(F.concat(full, part)), start, add,
-                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rewritten = _once(F.array_sort(F.concat(full, part)), lambda edits: F.aggregate(
+        _blocks(edits), start, rewrite,
+        lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) + F.size(terms) > 0, rewritten).otherwise(text)
 
 
 def personal_data_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data and disclosing terms in all documents: counts by kind and the spans as text."""
+    """Personal data and disclosing terms in all documents: counts by kind, the spans as text, and what is left of the
+    document without them."""
     found = sanitize(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
     base = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     terms = F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
-                        F.array_join(F.concat(base, terms), ",").alias("spans"))
+                        F.array_join(F.concat(base, terms), ",").alias("spans"), "sanitized_text")

@@ -296,6 +296,8 @@ def test_personal_data_and_disclosing_terms(spark):
     assert spans[61] == [("card", "4539 1488 0343 6467"), ("phone", "+1 (017) 555-7713")] and spans[62:] == [[], []]
     for i in range(5):
         assert [texts[i][t["start"]:t["end"]] for t in rows[i]["terms"]] == ["zanzibar"]
+        assert rows[i]["sanitized_text"] == texts[i].replace("zanzibar", "<term>").replace("ann@mail.example.com", "<email>")
+    assert rows[10]["sanitized_text"] == texts[10] and rows[63]["sanitized_text"] == ""
     assert not any(r["terms"] for r in rows[5:])
 
 
@@ -328,6 +330,29 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == list(plain_matches(texts[r["doc_id"]] or ""))
 
 
+def test_sanitized_text_equals_edits_made_one_by_one(spark):
+    # All values are made up for the test.
+    rng, rows = random.Random(9), [("", [], []), ("plain é text", [], []), ("ab" * 30_000, [("ip", i, i + 1) for i in range(0, 60_000, 3)], [])]
+    for _ in range(200):
+        text = "".join(rng.choices("abcé \U0001f600", k=rng.randint(1, 900)))
+        spans = [(kind, at, min(len(text), at + rng.randint(1, 6))) for kind in ("email", "ip") for at in range(rng.randint(0, 9), len(text), 8)]
+        taken = {i for _, start, end in spans for i in range(start, end)}
+        rows.append((text, spans, [(i, i + 1, rng.choice([0.9, 1.0])) for i in range(len(text)) if i not in taken and rng.random() < 0.2]))
+    frame_ = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                   "id int, text string, spans array<struct<kind:string,start:int,end:int>>, "
+                                   "terms array<struct<start:int,end:int,disclosure:double>>")
+    got = frame_.select("id", sanitize.sanitized_text(F.col("text"), F.col("spans"), F.col("terms")).alias("out")).collect()
+    for r in got:
+        text, spans, terms = rows[r["id"]]
+        edits = [(s, e, f"<{k}>") for k, s, e in spans] + [(s, e, "<term>" if d >= 1 else text[s] + ".") for s, e, d in terms]
+        at, out = 0, []
+        for start, end, by in sorted(edits):
+            if end > at:
+                out += [text[at:max(at, start)], by]
+                at = end
+        assert r["out"] == "".join(out) + text[at:]
+
+
 def test_terms_may_touch_punctuation(spark):
     # Made-up names and addresses.
     texts = [" ".join(words(i, 40)) for i in range(60)]
