@@ -2,7 +2,8 @@
 
 Each document has a segment tree: its leaves are stretches of text that the tokenizer always separates, its nodes hold
 the characters and tokens below them. An edit is found by walking down the sums; only the leaves that it touches are
-encoded again, joined with a neighbour where their border is no longer one that the tokenizer respects.
+encoded again, joined with a neighbour where their border is no longer one that the tokenizer respects. The sums can be
+stored beside the text, so that the next edits start from them.
 """
 
 from __future__ import annotations
@@ -21,20 +22,31 @@ LEAF = 512
 
 
 class TokenTree:
-    """The leaves of one text, and sums of characters and tokens as heaps: node ``i`` has children ``2i`` and ``2i+1``."""
+    """The leaves of one text, and sums of characters and tokens as heaps: node ``i`` has children ``2i`` and ``2i+1``.
 
-    def __init__(self, text: str, own: TokenEncoder, leaf: int = LEAF):
+    With the sums of an earlier tree of the same text nothing is encoded.
+    """
+
+    def __init__(self, text: str, own: TokenEncoder, leaf: int = LEAF, chars: list[int] | None = None,
+                 tokens: list[int] | None = None):
         self.own, self.leaves, at = own, [], 0
+        self.changed: set[int] = set()
+        self.encoded = 0
+        if chars and tokens and len(chars) == len(tokens) and chars[1] == len(text):
+            self.size, self.chars, self.tokens = len(chars) // 2, chars, tokens
+            for size in chars[self.size:]:
+                self.leaves.append(text[at:at + size])
+                at += size
+            return
         while len(text) - at > leaf and own.by_word and (cut := CUT.search(text, at + leaf)):
             self.leaves.append(text[at:cut.start()])
             at = cut.start()
         self.leaves.append(text[at:])
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * 2 * self.size, [0] * 2 * self.size
-        self.changed: set[int] = set()
-        self.encoded = 0
         for i, part in enumerate(self.leaves):
             self.chars[self.size + i], self.tokens[self.size + i] = len(part), self._count(part)
+            self.encoded += len(part)
         for i in range(self.size - 1, 0, -1):
             self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
             self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
@@ -94,8 +106,11 @@ def recount_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
 
     Positions are code points of the text before any edit. Of overlapping edits the earlier one ends where the next
     starts. Returns ``doc_id``, ``tokens_before``, ``tokens``, ``encoded_chars`` (encoded again for the edits), and
-    ``char_sums`` and ``token_sums``, the tree. Null or empty texts and null edits count as empty, repeated rows are
-    counted each on their own, other columns are not read, and an empty table gives no rows.
+    ``char_sums`` and ``token_sums``, the tree of the edited text.
+
+    If ``docs`` has these two columns from an earlier call, beside the text as that call left it, texts are not encoded
+    anew; a null tree, or one of another length than its text, is built again. Null or empty texts and null edits count
+    as empty, repeated rows are counted each on their own, other columns are not read, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     definition = shared_tokenizer(docs.sparkSession, tokenizer_file)
@@ -105,9 +120,9 @@ def recount_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
 
     def recount(batches):
         own, out = encoder(definition), Output(schema)
-        for doc_id, text, edits in rows(batches):
-            tree = TokenTree(text or "", own)
-            before, limit = tree.tokens[1], len(text or "")
+        for doc_id, text, edits, *stored in rows(batches):
+            tree = TokenTree(text or "", own, LEAF, *stored)
+            before, limit, tree.encoded = tree.tokens[1], len(text or ""), 0
             for edit in sorted(edits or [], key=lambda e: (e["start"], e["end"]), reverse=True):
                 tree.replace(min(edit["start"], limit), min(edit["end"], limit), edit["text"] or "")
                 limit = min(edit["start"], limit)
@@ -116,7 +131,8 @@ def recount_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
                 yield out.take()
         yield out.take()
 
-    return docs.select("doc_id", "text", "edits").mapInArrow(
+    stored = [c for c in ("char_sums", "token_sums") if {"char_sums", "token_sums"} <= set(docs.columns)]
+    return docs.select("doc_id", "text", "edits", *stored).mapInArrow(
         recount, "doc_id long, tokens_before long, tokens long, encoded_chars long, char_sums array<long>, "
                  "token_sums array<long>")
 

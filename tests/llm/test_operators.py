@@ -123,6 +123,22 @@ def test_recount_equals_a_full_count(spark, definition, texts):
     assert [r["tokens"] for r in rows] == [len(ids_of(definition, t)) - 1 for t in ("12 three", "", "abcd")]
 
 
+def test_stored_trees_save_encoding(spark, definition, texts):
+    own = TokenEncoder(definition)
+    for text in map(lambda t: t or "", texts):
+        first = recounting.TokenTree(text, own, leaf=24)
+        again = recounting.TokenTree(text, own, 24, first.chars, first.tokens)
+        assert (again.leaves[:len(first.leaves)], again.encoded, first.encoded) == (first.leaves, 0, len(text))
+    schema = "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>"
+    edits = [(i, t, [(0, min(3, len(t or "")), "new")]) for i, t in enumerate(texts)]
+    trees = recounting.recount_tokens(spark.createDataFrame(edits, schema)).select("doc_id", "char_sums", "token_sums")
+    left = ["new" + (t or "")[3:] for t in texts]
+    more = spark.createDataFrame([(i, t, [(len(t), len(t), " end.")]) for i, t in enumerate(left)] + [(-1, "no tree", None)], schema)
+    rows = recounting.recount_tokens(more.join(trees, "doc_id", "left")).collect()
+    want = {-1: "no tree"} | {i: t + " end." for i, t in enumerate(left)}
+    assert {r["doc_id"]: r["tokens"] for r in rows} == {i: len(ids_of(definition, t)) - 1 for i, t in want.items()}
+
+
 def test_exact_copies_match_a_dictionary(spark, texts):
     groups = {}
     for i, t in enumerate(texts):
