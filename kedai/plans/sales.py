@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from kedai.functions.parsing import amount_column_choice, clean_amount, header_names, parse_order_time
 from kedai.session import materialize as materialize_frame
 from kedai.session import scratch_dir
+from kedai.sources.files import dealt_by_file
 from kedai.sources.store import TableStore
 from kedai.sources.tables import read_table
 
@@ -180,7 +181,7 @@ def export_version_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_daily_revenue(daily: DataFrame, path: str) -> None:
     """Stage daily rows as headed CSV, one folder per export, rows ordered by date."""
-    (daily.repartition("export_id").sortWithinPartitions("export_id", "tanggal")
+    (dealt_by_file(daily, "export_id").sortWithinPartitions("export_id", "tanggal")
      .write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).partitionBy("export_id").csv(path))
 

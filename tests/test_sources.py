@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.plans import calendar, reports
+from kedai.plans import calendar, reports, sales
 from kedai.plans.forecast import payload_rows
 from kedai.sources import (
     export_amounts, preview, read_forecast_files, read_sales_export, read_table,
@@ -83,3 +83,11 @@ def test_holidays_frame_and_preview(spark):
     first = preview(cal, ["tanggal"], n=2)
     assert [r.tanggal for r in first] == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
     assert first[0].keterangan == "Tahun Baru"
+
+
+def test_many_small_files_are_written_by_several_tasks(spark, tmp_path):
+    day = dt.date(2024, 2, 1)
+    daily = spark.createDataFrame([(i, "A", day, i) for i in range(40)], "export_id long, kota string, tanggal date, total_pendapatan long")
+    sales.stage_daily_revenue(daily, str(tmp_path / "staged"))
+    files = [f.name for f in (tmp_path / "staged").rglob("part-*.csv")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
