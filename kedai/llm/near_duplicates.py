@@ -1,10 +1,10 @@
 """Join documents whose sets of word n-grams are similar, and group them by these links.
 
-Documents with equal sets stand for each other from the start. N-grams that no other document has cannot be shared; a
-filter of fixed size finds most of them, and documents with too many drop out before anything is shuffled. The others
-order their n-grams from rare to frequent. Two similar documents must share at least k of their first
-``n - required + k`` n-grams, for every k. Each document picks its k by the number of candidates it would bring: where
-rare n-grams are lacking, the prefix grows and so does the number of n-grams that must match.
+Documents with equal sets stand for each other from the start. The others order their n-grams from rare to frequent, by
+counters of fixed size. Two similar documents must share at least k of their first ``n - required + k`` n-grams, for every
+k, so only these prefixes are shuffled. Each document picks its k by the number of candidates it would bring: where
+rare n-grams are lacking, the prefix grows and so does the number of n-grams that must match. Whole sets are made again
+from the texts, for candidates only.
 
 A large group of near copies would bring a pair for each two of them. So each n-gram first links its documents to
 one hub; a second join then compares only documents whose components still differ, which loses no link between
@@ -14,6 +14,7 @@ components.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.components import connected_components
-from kedai.llm.encoding import Output, rows
-from kedai.llm.removal import join_rows, text_hash
-from kedai.llm.repeats import marked, repeat_filter
+from kedai.llm.counting import summed_counts
+from kedai.llm.encoding import Output, give_back_memory, rows
+from kedai.llm.removal import MOST_SENT, join_rows, text_hash
 from kedai.session import materialize, ship_package
 
 #: The prefix may grow until this many of its n-grams have to match.
@@ -78,16 +79,7 @@ def _similar(common: Column, one: Column, other: Column, percent: int) -> Column
     return common * (100 + percent) >= (one + other) * percent
 
 
-def _linked(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose n-grams are similar enough, compared in full."""
-    for side in ("a", "b"):
-        pairs = pairs.join(ranked.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"),
-                                         F.col("grams").alias(f"grams_{side}")), side)
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return pairs.where(_similar(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-
-
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots: int = 1 << 27) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots: int = 1 << 20) -> DataFrame:
     """For every document, the size of its set of word n-grams and its group of similar documents.
 
     Two documents are linked when ``100 * common n-grams >= percent * n-grams of either``. Returns ``doc_id``,
@@ -96,20 +88,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     A text without words, or null, has no n-grams and is linked with nothing. Repeated rows are equal sets and share a
     group; different texts under one ``doc_id`` are compared each on their own. A row with a null ``doc_id`` gets the group
     of its equal texts, or null. ``text_hash`` tells texts under one id apart, and ``component`` groups of which the
-    smallest id is the same (null for texts that share too few n-grams with any other). Other columns are not read, and an empty
-    table gives no rows. ``slots`` (two bits each in a task, one in the broadcast) bounds the filter of
-    unshared n-grams; when it is too small for the corpus more n-grams are shuffled, with the same result.
+    smallest id is the same (null for texts that share too few n-grams with any other). Other columns are not read, and an empty table gives no rows.
+    ``slots``, a power of two, is the number of counters that order n-grams by frequency; n-grams share them. With too
+    few for the corpus more candidates are compared, with the same result.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", text_hash(F.col("text")).alias("text_hash"), "text")
+    mask = np.uint64(slots - 1)
 
-    def slots_of(batch):
-        known = WordHashes()  # for a batch only, so that waiting workers hold no memory
-        for text, in rows([batch]):
-            yield (ngram_hashes(text, words, known) & np.uint64(slots - 1)).astype(np.int64)
+    def count(batches):
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            known = WordHashes()  # for a batch only, so that waiting workers hold no memory
+            for text, in rows([batch]):
+                total[(ngram_hashes(text, words, known) & mask).astype(np.int64)] += 1  # once a text
+        give_back_memory()
+        return {"": total}
 
-    repeated = repeat_filter(docs.select("text"), slots_of, slots)
+    counted = summed_counts(docs.select("text"), count, slots).get("", np.zeros(slots, np.int64))
+    frequency = spark.sparkContext.broadcast(np.minimum(counted, (1 << 32) - 1).astype(np.uint32))
 
     def profile(batches):
         import xxhash
@@ -119,9 +117,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
         known = WordHashes()
         for doc_id, hashed, text in rows(batches):
             own = shingles(text, words, known)
-            shared = own[marked(repeated.value, (own & np.uint64(slots - 1)).astype(np.int64))]
-            if len(own) and 100 * len(shared) >= percent * len(own):
-                out.add((doc_id, hashed, len(own), xxhash.xxh3_128_digest(own.tobytes()), shared.view(np.int64)), 8 * len(shared))
+            times = frequency.value[(own & mask).astype(np.int64)]
+            # With too many n-grams that no other text has, a document has no partner.
+            if len(own) and 100 * np.count_nonzero(times > 1) >= percent * len(own):
+                # A stable sort leaves n-grams of one frequency in the order of their hashes, the same for every text.
+                order = np.argsort(times, kind="stable")
+                first = own[order[:len(own) - (len(own) * percent + 99) // 100 + MOST_MATCHES]]
+                out.add((doc_id, hashed, len(own), xxhash.xxh3_128_digest(own.tobytes()), first.view(np.int64)), 8 * len(first))
             else:
                 out.add((doc_id, hashed, len(own), None, None))
             if out.full():
@@ -131,15 +133,45 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     profiles = materialize(texts.mapInArrow(
         profile, "doc_id long, text_hash long, n long, set_id binary, grams array<long>"), "ngram-profiles")
     # A set goes by its smallest doc_id; of several sets under one id only the first can, the others take a hash.
-    first = F.row_number().over(Window.partitionBy("least_id").orderBy("set_id")) == 1
-    sets = materialize(profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id")).withColumn(
-        "doc", F.when(F.col("least_id").isNotNull(), F.when(first, F.col("least_id")).otherwise(F.xxhash64("set_id")))), "ngram-sets")
-    ranked = _ranked(profiles, sets, percent)
-    links = _links(ranked, percent)
+    first = F.row_number().over(Window.partitionBy("least.doc_id").orderBy("set_id")) == 1
+    sets = materialize(profiles.where("set_id is not null").groupBy("set_id").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("least")).select(
+        "set_id", F.col("least.doc_id").alias("least_id"), F.col("least.text_hash").alias("text_hash"),
+        F.when(F.col("least").isNotNull(), F.when(first, F.col("least.doc_id")).otherwise(F.xxhash64("set_id"))).alias("doc")),
+        "ngram-sets")
+
+    def whole_sets(batches):
+        out = Output(pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("grams", pa.list_(pa.int64()))]))
+        known = WordHashes()
+        for doc_id, hashed, text in rows(batches):
+            own = shingles(text, words, known)
+            out.add((doc_id, hashed, own.view(np.int64)), 8 * len(own))
+            if out.full():
+                yield out.take()
+        yield out.take()
+
+    def whole(chosen: DataFrame) -> DataFrame:
+        """The n-grams of chosen documents; each text is read where it lies and only its n-grams move."""
+        keys = chosen.select("doc").distinct().join(sets.select("doc", F.col("least_id").alias("doc_id"), "text_hash"), "doc")
+        keys = materialize(keys, "compared-documents")
+        made = join_rows(texts, keys, "left_semi").mapInArrow(whole_sets, "doc_id long, text_hash long, grams array<long>")
+        return made.join(F.broadcast(keys) if keys.count() <= MOST_SENT else keys, ["doc_id", "text_hash"]).select("doc", "grams")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a``, ``b`` whose n-grams are similar enough, compared in full."""
+        one = whole(pairs.select(F.col("a").alias("doc"))).toDF("a", "grams_a")
+        other = whole(pairs.select(F.col("b").alias("doc"))).toDF("b", "grams_b").groupBy("b").agg(F.first("grams_b").alias("grams_b"))
+        if pairs.count() <= MOST_SENT:
+            pairs = F.broadcast(pairs)
+        common = F.size(F.array_intersect("grams_a", "grams_b"))
+        return materialize(one.join(pairs, "a").join(other, "b").where(
+            _similar(common, F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b"), "similar-pairs")
+
+    links = _links(_prefixes(profiles, sets, percent), linked, percent)
     labels = sets.join(connected_components(links).select(F.col("node").alias("doc"), "component"), "doc")
     least = labels.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    linked = labels.join(least, "component").select("set_id", "component_id", "component")
-    groups = materialize(sets.join(linked, "set_id", "left").select(
+    grouped = labels.join(least, "component").select("set_id", "component_id", "component")
+    groups = materialize(sets.join(grouped, "set_id", "left").select(
         "set_id", F.coalesce("component_id", "least_id").alias("component_id"),
         F.coalesce("component", "doc").alias("component")), "ngram-groups")
     shared = profiles.where("set_id is not null").drop("grams").join(groups, "set_id")
@@ -148,48 +180,42 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
     return shared.select(result).unionByName(alone.select(result))
 
 
-def _ranked(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """One row per different set that may have a partner: its shared n-grams from rare to frequent, and ``lead``, how
-    many n-grams of its own come before them."""
-    grams = profiles.where("set_id is not null").join(
-        sets.where("doc is not null").select(F.col("least_id").alias("doc_id"), "set_id", "doc"), ["doc_id", "set_id"]).select(
-        "doc", "n", F.explode("grams").alias("gram"))
-    counts = materialize(grams.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1"), "ngram-counts")
-    ranked = (grams.join(counts, "gram").groupBy("doc", "n")
-              .agg(F.array_sort(F.collect_set(F.struct("times", "gram"))).alias("ranked"))
-              .where(F.size("ranked") >= _required(F.col("n"), percent))
-              .select("doc", "n", (F.col("n") - F.size("ranked")).alias("lead"),
-                      F.col("ranked.gram").alias("grams"), F.col("ranked.times").alias("times")))
-    return materialize(ranked, "ngram-order")
-
-
-def _prefixes(ranked: DataFrame, percent: int) -> DataFrame:
-    """A row per n-gram of each document's prefix: ``place`` in the whole order, ``level`` (the smallest number of
-    matches whose prefix has it) and ``matches``, the number that the document asks for."""
-    spare = F.col("n") - _required(F.col("n"), percent)
-    cost = [F.aggregate(F.slice("times", 1, F.greatest(F.lit(0), spare + k - F.col("lead")).cast("int")),
-                        F.lit(0).cast("long"), lambda total, t: total + t) / k for k in range(1, MOST_MATCHES + 1)]
+def _prefixes(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A row per n-gram that a different set's prefix has too: ``place`` in the whole order, ``level`` (the smallest number
+    of matches whose prefix has it), ``matches``, the number that the document asks for, and ``own``, the share of its
+    first n-grams that no other prefix has."""
+    grams = (profiles.where("set_id is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
+             .join(sets.where("doc is not null").select("set_id", "doc"), "set_id")
+             .select("doc", "n", F.posexplode("grams").alias("place", "gram")))
+    shared = grams.withColumn("times", F.count("*").over(Window.partitionBy("gram"))).where("times > 1")
+    spare, of_doc = F.col("n") - _required(F.col("n"), percent), Window.partitionBy("doc")
     # A candidate is met at least k times, so the frequencies' sum over k bounds the candidates.
-    cheapest = F.array_position(F.array(*cost), F.least(*cost)).cast("int")
-    rows_ = ranked.withColumn("spare", spare).withColumn("matches", F.least(cheapest, _required(F.col("n"), percent)).cast("int")).select(
-        "doc", "n", "lead", "spare", "matches",
-        F.posexplode(F.slice("grams", 1, F.greatest(F.lit(0), F.col("spare") + F.col("matches") - F.col("lead")).cast("int")))
-        .alias("at", "gram"))
-    place = F.col("lead") + F.col("at")
-    return materialize(rows_.select("gram", "doc", "n", "lead", "matches", place.alias("place"),
-                                    F.greatest(F.lit(1), place - F.col("spare") + 1).alias("level")), "ngram-prefixes")
-
-
-def _links(ranked: DataFrame, percent: int) -> DataFrame:
-    prefixes = _prefixes(ranked, percent)
-    hubs = materialize(prefixes.groupBy("gram").agg(
-        F.min(F.struct(F.col("lead") / F.col("n"), "doc", "n", "lead")).alias("hub"), F.count("*").alias("size"))
-        .where("size > 1").select("gram", "hub.doc", "hub.n", "hub.lead").toDF("gram", "hub", "hub_n", "hub_lead"), "hubs")
-    possible = F.least(F.col("n") - F.col("lead"), F.col("hub_n") - F.col("hub_lead"))
-    spokes = prefixes.join(hubs, "gram").where("doc <> hub").where(
-        _similar(possible, F.col("n"), F.col("hub_n"), percent)).select(
-        F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
-    links = materialize(_linked(materialize(spokes, "spokes"), ranked, percent), "hub-links")
+    cost = [F.sum(F.when(F.col("place") < spare + k, F.col("times")).otherwise(0)).over(of_doc) / k for k in range(1, MOST_MATCHES + 1)]
+    cheapest = F.array_position(F.array(*cost), F.least(*cost))
+    return materialize(shared.select(
+        "gram", "doc", "n", "place", F.greatest(F.lit(1), F.col("place") - spare + 1).alias("level"),
+        F.least(cheapest, _required(F.col("n"), percent)).alias("matches"),
+        (1 - F.count("*").over(of_doc) / F.least("n", spare + MOST_MATCHES)).alias("own")).where("level <= matches"), "ngram-prefixes")
+
+
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that share as many n-grams as similar documents must; ``met`` has the structs ``x`` and ``y``, rows of
+    two documents' prefixes with the same n-gram."""
+    matches = F.least("x.matches", "y.matches")
+    # Of similar documents, the first common n-grams, as many as must match, have fewer common ones before them, so
+    # what can still follow is enough; a pair whose common n-grams come too late for that is no candidate.
+    possible = F.least(matches + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1), "x.n", "y.n")
+    return materialize(
+        met.where((F.greatest("x.level", "y.level") <= matches) & _similar(possible, F.col("x.n"), F.col("y.n"), percent))
+        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+        .agg(F.count("*").alias("common"), F.first(matches).alias("matches")).where("common >= matches").select("a", "b"), "candidates")
+
+
+def _links(prefixes: DataFrame, linked: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    # The document with the fewest n-grams of its own is likely the one that the others were copied from.
+    row = F.struct("own", "doc", "n", "place", "level", "matches")
+    links = linked(_candidates(prefixes.select(row.alias("x"), F.min(row).over(Window.partitionBy("gram")).alias("y"))
+                               .where("x.doc <> y.doc"), percent))
 
     labels = connected_components(links).select(F.col("node").alias("doc"), "component")
     labelled = materialize(prefixes.join(labels, "doc", "left").withColumn(
@@ -197,20 +223,8 @@ def _links(ranked: DataFrame, percent: int) -> DataFrame:
     mixed = materialize(labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                         .where("low < high").select("gram"), "mixed-ngrams")
     left = labelled.join(mixed, "gram", "left_semi")
-    one, other = left.alias("x"), left.alias("y")
-    matches = F.least(F.col("x.matches"), F.col("y.matches"))
-    # Of similar documents, the first common n-grams, as many as must match, have fewer common ones before them, so
-    # what can still follow is enough; a pair whose common n-grams come too late for that is no candidate.
-    possible = matches + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1)
-    early = _similar(possible, F.col("x.n"), F.col("y.n"), percent)
-    rest = (one.join(other, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc") < F.col("y.doc"))
-                     & (F.col("x.component") != F.col("y.component"))
-                     & (F.greatest("x.level", "y.level") <= matches)
-                     & _similar(F.least(F.col("x.n") - F.col("x.lead"), F.col("y.n") - F.col("y.lead")),
-                                F.col("x.n"), F.col("y.n"), percent) & early)
-            .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-            .agg(F.count("*").alias("common"), F.first(matches).alias("matches")).where("common >= matches"))
-    return links.union(_linked(materialize(rest.select("a", "b"), "candidates"), ranked, percent))
+    return links.union(linked(_candidates(left.alias("x").join(left.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (
+        F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component"))), percent)))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:

@@ -182,6 +182,21 @@ def test_similar_documents_match_all_pairs(spark):
             (i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_only_prefixes_of_ngram_sets_are_shuffled(spark, monkeypatch):
+    """However few the counters are, a document's first ``n - required + 4`` n-grams are all that is written for the join."""
+    written = {}
+
+    def materialize(df, purpose):
+        written[purpose] = write(df, purpose)
+        return written[purpose]
+
+    write = near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", materialize)
+    texts = [" ".join(words(i, 202)) for i in range(20)]
+    near_duplicates.similar_documents(frame(spark, texts + texts[:2]), words=3, percent=90, slots=8).collect()
+    assert {r["size"] for r in written["ngram-profiles"].select(F.size("grams").alias("size")).collect()} == {20 + 4}
+
+
 def test_near_copies_are_dropped_by_row(spark):
     a, b, c = (" ".join(words(i, 80)) for i in (1, 2, 3))
     rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " more"), (3, "short text"), (3, None), (None, a), (4, b + " end")]
