@@ -182,38 +182,46 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, slots:
 
 def _prefixes(profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """A row per n-gram that a different set's prefix has too: ``place`` in the whole order, ``level`` (the smallest number
-    of matches whose prefix has it), ``matches``, the number that the document asks for, and ``own``, the share of its
-    first n-grams that no other prefix has."""
+    of matches whose prefix has it), ``matches``, the number that the document asks for, ``before``, how many such n-grams
+    precede it in the document, and ``own``, the share of the document's first n-grams that no other prefix has."""
     grams = (profiles.where("set_id is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first("grams").alias("grams"))
              .join(sets.where("doc is not null").select("set_id", "doc"), "set_id")
              .select("doc", "n", F.posexplode("grams").alias("place", "gram")))
-    shared = grams.withColumn("times", F.count("*").over(Window.partitionBy("gram"))).where("times > 1")
+    shared = (grams.withColumn("times", F.count("*").over(Window.partitionBy("gram"))).where("times > 1")
+              .withColumn("before", F.row_number().over(Window.partitionBy("doc").orderBy("place")) - 1))
     spare, of_doc = F.col("n") - _required(F.col("n"), percent), Window.partitionBy("doc")
     # A candidate is met at least k times, so the frequencies' sum over k bounds the candidates.
     cost = [F.sum(F.when(F.col("place") < spare + k, F.col("times")).otherwise(0)).over(of_doc) / k for k in range(1, MOST_MATCHES + 1)]
     cheapest = F.array_position(F.array(*cost), F.least(*cost))
     return materialize(shared.select(
-        "gram", "doc", "n", "place", F.greatest(F.lit(1), F.col("place") - spare + 1).alias("level"),
+        "gram", "doc", "n", "place", "before", F.greatest(F.lit(1), F.col("place") - spare + 1).alias("level"),
         F.least(cheapest, _required(F.col("n"), percent)).alias("matches"),
         (1 - F.count("*").over(of_doc) / F.least("n", spare + MOST_MATCHES)).alias("own")).where("level <= matches"), "ngram-prefixes")
 
 
+def _may_match(percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` of one n-gram can be among the first common ones of two similar documents."""
+    matches = F.least("x.matches", "y.matches")
+    # Of similar documents, the first common n-grams, as many as must match, have fewer common ones before them, so
+    # what can still follow is enough; a pair whose common n-grams come too late for that is no candidate. Nor can more
+    # be common before than either prefix shares at all, which tells apart the many distant copies of one text.
+    met = F.least(matches, F.col("x.before") + 1, F.col("y.before") + 1)
+    possible = F.least(met + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1), "x.n", "y.n")
+    return (F.greatest("x.level", "y.level") <= matches) & _similar(possible, F.col("x.n"), F.col("y.n"), percent)
+
+
 def _candidates(met: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that share as many n-grams as similar documents must; ``met`` has the structs ``x`` and ``y``, rows of
     two documents' prefixes with the same n-gram."""
-    matches = F.least("x.matches", "y.matches")
-    # Of similar documents, the first common n-grams, as many as must match, have fewer common ones before them, so
-    # what can still follow is enough; a pair whose common n-grams come too late for that is no candidate.
-    possible = F.least(matches + F.least(F.col("x.n") - F.col("x.place") - 1, F.col("y.n") - F.col("y.place") - 1), "x.n", "y.n")
     return materialize(
-        met.where((F.greatest("x.level", "y.level") <= matches) & _similar(possible, F.col("x.n"), F.col("y.n"), percent))
-        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-        .agg(F.count("*").alias("common"), F.first(matches).alias("matches")).where("common >= matches").select("a", "b"), "candidates")
+        met.where(_may_match(percent)).groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+        .agg(F.count("*").alias("common"), F.first(F.least("x.matches", "y.matches")).alias("matches"))
+        .where("common >= matches").select("a", "b"), "candidates")
 
 
 def _links(prefixes: DataFrame, linked: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     # The document with the fewest n-grams of its own is likely the one that the others were copied from.
-    row = F.struct("own", "doc", "n", "place", "level", "matches")
+    row = F.struct("own", "doc", "n", "place", "before", "level", "matches")
     links = linked(_candidates(prefixes.select(row.alias("x"), F.min(row).over(Window.partitionBy("gram")).alias("y"))
                                .where("x.doc <> y.doc"), percent))
 

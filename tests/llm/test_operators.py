@@ -197,6 +197,23 @@ def test_only_prefixes_of_ngram_sets_are_shuffled(spark, monkeypatch):
     assert {r["size"] for r in written["ngram-profiles"].select(F.size("grams").alias("size")).collect()} == {20 + 4}
 
 
+def test_distant_copies_of_one_text_make_no_rows_for_each_two_of_them(spark, monkeypatch):
+    base, texts, seen = words(1, 150), [], []
+    for i in range(40):  # three changed words each: too many for a link
+        copy = list(base)
+        for at in (10 + i, 55 + i, 100 + i):
+            copy[at] = f"changed{i}x{at}"
+        texts.append(" ".join(copy))
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda prefixes, *more: seen.append(prefixes) or links(prefixes, *more))
+    rows = near_duplicates.similar_documents(frame(spark, texts), words=3, percent=90).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in rows)
+    row = F.struct("doc", "n", "place", "before", "level", "matches")
+    x, y = (seen[0].select("gram", row.alias(side)) for side in "xy")
+    met = x.join(y, "gram").where("x.doc < y.doc")
+    assert met.count() > 1000 and met.where(near_duplicates._may_match(90)).count() == 0
+
+
 def test_near_copies_are_dropped_by_row(spark):
     a, b, c = (" ".join(words(i, 80)) for i in (1, 2, 3))
     rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " more"), (3, "short text"), (3, None), (None, a), (4, b + " end")]
