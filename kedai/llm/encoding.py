@@ -145,7 +145,7 @@ class TokenEncoder(dict):
             yield np.frombuffer(self.encode(texts[i].as_py()), "<u4") if by_itself else ids[edges[i]:edges[i + 1]]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 4 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
+def encoded(batches: Iterator[pa.RecordBatch], own: TokenEncoder, most_bytes: int = 1 << 20) -> Iterator[tuple[int | None, np.ndarray]]:
     """``doc_id`` and ids of every text in batches of the two columns, with bounded work space."""
     give_back_memory()
     for batch in batches:

@@ -137,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity:
     end = end_id.to_bytes(4, "little")
 
     def pack(batches):
-        own, out = encoder(definition), Output(schema)
+        own, out = encoder(definition), Output(schema, most_bytes=2 << 20)
         packer = Packer(out, capacity, TaskContext.get().partitionId() << 40)
         for doc_id, ids in encoded(batches, own):
             packer.add(doc_id, ids.tobytes() + end)

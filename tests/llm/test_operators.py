@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from kedai.llm import (decontamination, exact_dedup, importance, languages, near_duplicates, packing, recounting, sanitize,
                        sharding, token_files)
-from kedai.llm.encoding import TokenEncoder
+from kedai.llm.encoding import TokenEncoder, encoded
 
 SCHEMA = "doc_id long, text string, lang string, kept string, length string"  # the last two clash with results
 ODD = [None, "", "   ", "a", "\t\n x\x0b ", "naïve café 12.5%", "it's <|endoftext|> a  b", "x" * 5000, "word " * 3000]
@@ -197,6 +197,19 @@ def test_only_prefixes_of_ngram_sets_are_shuffled(spark, monkeypatch):
     assert {r["size"] for r in written["ngram-profiles"].select(F.size("grams").alias("size")).collect()} == {20 + 4}
 
 
+def test_texts_are_encoded_a_megabyte_at_a_time():
+    sizes = []
+
+    class Encoder:
+        def encode_all(self, texts):
+            sizes.append(sum(map(len, texts.to_pylist())))
+            return [np.empty(0, "<u4")] * len(texts)
+
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(["word " * 20_000] * 40)], ["doc_id", "text"])
+    assert [doc_id for doc_id, _ in encoded(iter([batch]), Encoder())] == list(range(40))
+    assert max(sizes) <= 1 << 20
+
+
 def test_distant_copies_of_one_text_make_no_rows_for_each_two_of_them(spark, monkeypatch):
     base, texts, seen = words(1, 150), [], []
     for i in range(40):  # three changed words each: too many for a link
