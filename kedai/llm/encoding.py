@@ -24,6 +24,8 @@ _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: The same class as Arrow spells it, and a character that marks cuts there.
 _RE2_SPACE = re.sub(r"\\u([0-9a-f]{4})", r"\\x{\1}", _SPACE.replace(r"\x85\xa0", r"\x{85}\x{a0}"))
 _MARK = "\x01"
+#: A Latin letter and a punctuation mark after it. The tokenizer always cuts between the two.
+_LETTER_END = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([.,;:!?])"
 #: Characters of a long text that are split into words at a time.
 _STRETCH = 1 << 20
 
@@ -118,8 +120,8 @@ class TokenEncoder(dict):
     def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a string array, as :meth:`encode` gives them.
 
-        Texts are cut before every space and line break. Each different piece is looked up once; the ids of all places
-        where it occurs are then copied together.
+        Texts are cut before every space and line break, and between a word and its punctuation. Each different piece is
+        looked up once; the ids of all places where it occurs are then copied together.
         """
         texts = pc.fill_null(texts, "")
         # In longer white space a cut could fall where the tokenizer has none; such texts are encoded one by one.
@@ -129,9 +131,11 @@ class TokenEncoder(dict):
         marked = pc.if_else(whole, "", texts)
         for cut in " \n":
             marked = pc.replace_substring(marked, cut, _MARK + cut)
+        marked = pc.replace_substring_regex(marked, _LETTER_END, rf"\1{_MARK}\2")
         pieces = pc.split_pattern(marked, _MARK)
         coded = pieces.flatten().dictionary_encode()
-        known = [self[piece] if piece else b"" for piece in coded.dictionary.to_pylist()]
+        # Through NumPy all pieces become Python strings at once; to_pylist makes an Arrow scalar of each first.
+        known = [self[piece] if piece else b"" for piece in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
         sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
         ids, first = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
         place = coded.indices.to_numpy()

@@ -63,6 +63,22 @@ def test_texts_encoded_together_have_the_ids_of_each(definition, texts):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_known_words_are_not_split_again_for_their_punctuation(definition):
+    split = []
+
+    class Watched(TokenEncoder):
+        def __missing__(self, piece):
+            split.append(piece)
+            return super().__missing__(piece)
+
+    own = Watched(definition)
+    list(own.encode_all(pa.array(["one two é three . , !"])))
+    assert all(own[mark] for mark in ",.!")
+    split.clear()
+    text = " two, three. é!"
+    assert [ids.tolist() for ids in own.encode_all(pa.array([text]))] == [ids_of(definition, text)[:-1]] and not split
+
+
 def test_packing_places_every_id_once_without_padding(spark, definition, texts):
     rows = packing.pack_documents(frame(spark, texts), capacity=64).collect()
     docs, sequences = {}, {}
